@@ -16,3 +16,12 @@ The same column expressions and DataFrame functions serve stored tables
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions this package hands to Python workers (mapInArrow, applyInPandas,
+# data sources, foreach writers) are serialised by value, so executors do not
+# need the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -111,8 +111,9 @@ def with_day(clicks: DataFrame, tz: str = "UTC") -> DataFrame:
     return clicks.withColumn("day", tf.day_label("ts_ms", tz))
 
 
-def render_lines(clicks: DataFrame) -> DataFrame:
-    """Five-field wire line of each typed click.
+def render_lines(clicks: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Five-field wire line of each typed click, next to its ``keys`` columns
+    (by default the message key columns present).
 
     ``concat`` (not ``concat_ws``) so that a null field nulls the line instead
     of silently shifting the remaining fields left.
@@ -121,5 +122,6 @@ def render_lines(clicks: DataFrame) -> DataFrame:
     line = F.concat(
         F.col("ts_ms").cast("string"), sep, "area", sep, "city", sep, "user_id", sep, "ad_id"
     )
-    keys = [c for c in MESSAGE_KEY if c in clicks.columns]
+    if keys is None:
+        keys = [c for c in MESSAGE_KEY if c in clicks.columns]
     return clicks.select(*keys, line.alias("line"))
