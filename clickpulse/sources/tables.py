@@ -104,8 +104,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read table ``name`` as a stream of files landing under its location."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Read table ``name`` as a stream of the Parquet files under its location.
+
+    The location is given as a glob so that it matches both a single file and
+    a folder of files; every file already present is read, and files that land
+    later arrive in later micro-batches.
+    """
+    return stream_files(spark, f"{base_dir.rstrip('/')}/{name}[.]parquet", SCHEMAS[name], max_files_per_trigger)
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Parquet files under ``path`` (a folder or glob) as a stream."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base_dir, name))
+    return reader.parquet(path)
