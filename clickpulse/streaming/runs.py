@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import time
 from dataclasses import dataclass
 
@@ -51,14 +50,31 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return query
 
 
-def marker_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a stop-marker path exists, on any Hadoop-compatible file system."""
+def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def marker_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a stop-marker path exists, on any Hadoop-compatible file system."""
+    fs, hadoop_path = _hadoop_path(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty stop-marker file (what an operator does to stop a job)."""
+    fs, hadoop_path = _hadoop_path(spark, path)
+    fs.create(hadoop_path, True).close()
+
+
+def stop_between_batches(query: StreamingQuery) -> None:
+    """Stop ``query`` once the micro-batch in flight has finished."""
+    while query.isActive and query.status.get("isTriggerActive"):
+        time.sleep(0.05)
+    query.stop()
+
+
 def run_until_marker(
     spark: SparkSession,
     writer: DataStreamWriter,
@@ -66,52 +82,23 @@ def run_until_marker(
     marker: str,
     poll_seconds: float = 5.0,
     processing_time: str = "1 second",
-    max_seconds: float | None = None,
 ) -> StreamingQuery:
     """Run a query on a fixed interval until ``marker`` appears, then stop.
 
-    The marker is checked every ``poll_seconds``. Stopping waits for the
-    micro-batch in flight to finish (``stop`` is called between batches, when
-    the query reports no active trigger), so every batch either completes and
-    commits or is redone from the checkpoint by the next run.
+    The marker is checked every ``poll_seconds``. The stop waits for the
+    micro-batch in flight, so every batch is either committed or redone from
+    the checkpoint by the next run (see :func:`run_available` for catch-up).
     """
     query = start(writer.trigger(processingTime=processing_time), checkpoint)
-    began = time.monotonic()
-    try:
-        while query.isActive:
-            if query.awaitTermination(poll_seconds):
-                break
-            expired = max_seconds is not None and time.monotonic() - began > max_seconds
-            if marker_exists(spark, marker) or expired:
-                while query.status.get("isTriggerActive"):
-                    time.sleep(0.05)
-                query.stop()
-                break
-    finally:
-        failure = query.exception() if not query.isActive else None
+    while not query.awaitTermination(poll_seconds):
+        if marker_exists(spark, marker):
+            stop_between_batches(query)
+            break
+    failure = query.exception()
     if failure is not None:
         raise failure
     return query
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path`` when it is local, else None."""
-    if path.startswith("file:"):
-        return path[len("file:") :]
-    if "://" not in path:
-        return path
-    return None
-
-
-def touch_marker(path: str) -> None:
-    """Create a stop marker on the local file system (for local runs)."""
-    local = local_path(path)
-    if local is None:
-        raise ValueError("create remote markers with the file system's own tools")
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with open(local, "w", encoding="utf-8"):
-        pass
-
-
 def read_output(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
