@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 MIN_TIMESTAMP_MS = -62_135_596_800_000
 MAX_TIMESTAMP_MS = 253_402_300_799_999
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -42,7 +44,7 @@ def timestamp_to_millis(ts: Column | str) -> Column:
 def wall_clock(ms: Column | str, tz: str = "UTC") -> Column:
     """Wall-clock text ``yyyy-MM-dd HH:mm:ss[.fff]`` of instant ``ms`` in ``tz``."""
     m = _col(ms)
-    utc_wall = F.timestamp_add("MILLISECOND", m, _EPOCH_NTZ)
+    utc_wall = F.timestamp_add("MILLISECOND", m, _epoch_ntz())
     local = utc_wall if tz == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
     return F.when(in_timestamp_range(m), local.cast("string"))
 

@@ -45,7 +45,7 @@ def batch_increments(clicks: DataFrame, tz: str = "UTC", batch_ms: int = 5000) -
 
 
 def _replay_rankings(n: int):
-    def replay(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def replay(key, pdf):
         day, area = key
         pdf = pdf.sort_values("batch_start_ms", kind="stable")
         totals: dict[str, int] = {}

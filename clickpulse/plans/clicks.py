@@ -215,3 +215,30 @@ FROM ({ACCEPTED_CLICKS_SQL})
 REDELIVERY_DEDUP_SQL = """
 SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM click_log
 """
+
+PER_BATCH_TOP_ADS_SQL = f"""
+WITH inc AS ({BATCH_CLICK_INCREMENTS_SQL}),
+touched AS (SELECT DISTINCT batch_start_ms, day, area FROM inc),
+cumulative AS (
+  SELECT t.batch_start_ms, t.day, t.area, i.ad_id, sum(i.clicks) AS clicks
+  FROM touched t JOIN inc i
+    ON i.day IS NOT DISTINCT FROM t.day AND i.area = t.area AND i.batch_start_ms <= t.batch_start_ms
+  GROUP BY 1, 2, 3, 4)
+SELECT * FROM (
+  SELECT batch_start_ms, day, area, ad_id, CAST(clicks AS BIGINT) AS clicks,
+         CAST(row_number() OVER (PARTITION BY batch_start_ms, day, area ORDER BY clicks DESC, ad_id) AS BIGINT) AS rnk
+  FROM cumulative)
+WHERE rnk <= 3
+"""
+
+CLICK_ENRICH_SQL = f"""
+SELECT topic, "partition", "offset", ts_ms, area, city, user_id, ad_id,
+       CASE WHEN minute IS NOT NULL THEN make_timestamp(ts_ms * 1000) END AS event_time,
+       left(minute, 10) AS day, minute, right(minute, 5) AS hm
+FROM ({ACCEPTED_CLICKS_SQL})
+"""
+
+AD_MINUTE_SERIES_SQL = f"""
+SELECT ad_id, list({{'minute': minute, 'clicks': clicks}} ORDER BY minute) AS series
+FROM ({AD_MINUTE_CLICKS_SQL}) GROUP BY ad_id
+"""

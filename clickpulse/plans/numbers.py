@@ -46,3 +46,8 @@ MERGEABLE_SUM_SQL = (
 OBSERVED_SIDE_SUM_SQL = (
     "SELECT count(*) AS row_count, CAST(coalesce(sum(value), 0) AS BIGINT) AS total FROM queued_numbers"
 )
+
+QUEUE_REPLAY_SCAN_SQL = """
+SELECT entry_id, batch_id, CAST(dense_rank() OVER (ORDER BY batch_id) - 1 AS BIGINT) AS micro_batch, value
+FROM queued_numbers
+"""

@@ -104,3 +104,18 @@ WHERE rank <= 10
 """
 
 DIRECTORY_LINE_SCAN_SQL = "SELECT line_id, source, value FROM word_lines WHERE starts_with(source, 'file:')"
+
+CUSTOM_STATE_TOTALS_SQL = f"""
+SELECT batch_id, word,
+       CAST(sum(n) OVER (PARTITION BY word ORDER BY batch_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total
+FROM ({BATCH_WORD_COUNTS_SQL})
+"""
+
+CUSTOM_SOURCE_SCAN_SQL = "SELECT line_id, batch_id, value FROM word_lines"
+
+SOCKET_LINE_SCAN_SQL = "SELECT line_id, source, value FROM word_lines WHERE starts_with(source, 'socket:')"
+
+
+def socket_line_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines as received from socket feeders: every ``socket:`` line, unchanged."""
+    return words.lines_from(_lines(spark, base_dir), "socket:").select("line_id", "source", "value")
