@@ -37,10 +37,9 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     line = F.col(line_col)
     # At most six pieces: five fields and an ignored remainder.
-    fields = F.split(F.rtrim(line, F.lit(",")), ",", 6)
-    ts_text = F.get(fields, 0)
-    ts_ms = F.when(ts_text.rlike(TIMESTAMP_PATTERN), ts_text.try_cast("bigint"))
-    staged = lines.withColumns({"_f": fields, "_ts": ts_ms})
+    split_once = lines.withColumn("_f", F.split(F.rtrim(line, F.lit(",")), ",", 6))
+    ts_text = F.get("_f", 0)
+    staged = split_once.withColumn("_ts", F.when(ts_text.rlike(TIMESTAMP_PATTERN), ts_text.try_cast("bigint")))
     reason = (
         F.when(line.isNull(), F.lit(REASON_NULL))
         .when(F.size("_f") < 5, F.lit(REASON_FIELDS))
@@ -58,34 +57,40 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ).drop("_f", "_ts")
 
 
-def classify_messages(log: DataFrame) -> DataFrame:
+def classify_messages(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Message key, decoded ``line`` and the click fields of each log row."""
-    return classify_lines(log.select(*MESSAGE_KEY, utf8_text("value").alias("line")))
+    return classify_lines(log.select(*MESSAGE_KEY, *(keep or []), utf8_text("value").alias("line")))
 
 
-def parse_clicks(log: DataFrame, dedup: bool = True) -> DataFrame:
+def split_outcomes(classified: DataFrame, keep: list[str], columns: list, accepted: bool = True) -> DataFrame:
+    """Accepted (or rejected) rows of a classified table as ``keep + columns``.
+
+    Rows are selected by a generator that yields zero or one row each,
+    instead of a filter: Catalyst inlines projected expressions into a
+    pushed-down filter, which would evaluate the whole parse twice per row.
+    """
+    outcome = F.col("reason").isNull() if accepted else F.col("reason").isNotNull()
+    return classified.select(*keep, F.inline(F.when(outcome, F.array(F.struct(*columns)))))
+
+
+def parse_clicks(log: DataFrame, columns: list[str] | None = None, dedup: bool = True) -> DataFrame:
     """Typed clicks: one row per accepted distinct message.
 
-    Copies of a message are removed after parsing, on the narrow typed
-    columns, so the dedup shuffle carries a few short strings per message
-    rather than raw values.
+    Only the message key and ``columns`` (default: all click fields) are
+    kept. Copies of a message are identical, so ``distinct`` over those
+    columns removes them; it plans as a hash aggregate with a map-side
+    partial step, on the narrow typed columns rather than raw values.
     """
-    accepted = (
-        classify_messages(log)
-        .where(F.col("reason").isNull())
-        .select(*MESSAGE_KEY, *CLICK_COLUMNS)
-    )
-    return accepted.dropDuplicates(MESSAGE_KEY) if dedup else accepted
+    accepted = split_outcomes(classify_messages(log), MESSAGE_KEY, columns or CLICK_COLUMNS)
+    return accepted.distinct() if dedup else accepted
 
 
 def reject_clicks(log: DataFrame, dedup: bool = True) -> DataFrame:
     """Quarantine rows: distinct messages that fail parsing, with the reason."""
-    rejected = (
-        classify_messages(log)
-        .where(F.col("reason").isNotNull())
-        .select(*MESSAGE_KEY, F.col("line").alias("value"), "reason")
+    rejected = split_outcomes(
+        classify_messages(log), MESSAGE_KEY, [F.col("line").alias("value"), "reason"], accepted=False
     )
-    return rejected.dropDuplicates(MESSAGE_KEY) if dedup else rejected
+    return rejected.distinct() if dedup else rejected
 
 
 def enrich_clicks(clicks: DataFrame, tz: str = "UTC") -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions import time as tf
-from clickpulse.functions.text import utf8_text
 from clickpulse.operators import batches, clicks, ranking, trends
 from clickpulse.sources.messages import MESSAGE_KEY, decode_messages, distinct_messages
 from clickpulse.sources.tables import read_table
@@ -22,9 +21,10 @@ def _log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "click_log")
 
 
-def accepted_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed clicks, one per accepted distinct message."""
-    return clicks.parse_clicks(_log(spark, base_dir))
+def accepted_clicks(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Typed clicks, one per accepted distinct message, with the message key
+    and ``columns`` (default: all click fields)."""
+    return clicks.parse_clicks(_log(spark, base_dir), columns)
 
 
 def message_decode(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def click_render_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_ad_clicks(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:
-    return ranking.daily_counts(accepted_clicks(spark, base_dir), tz)
+    return ranking.daily_counts(accepted_clicks(spark, base_dir, ["ts_ms", "area", "ad_id"]), tz)
 
 
 def ad_ranking(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:
@@ -90,7 +90,7 @@ def ranking_store_upsert(spark: SparkSession, base_dir: str, n: int = 3, tz: str
 
 
 def ad_minute_clicks(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:
-    return trends.minute_counts(accepted_clicks(spark, base_dir), tz)
+    return trends.minute_counts(accepted_clicks(spark, base_dir, ["ts_ms", "ad_id"]), tz)
 
 
 def ad_minute_series(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:
@@ -98,20 +98,16 @@ def ad_minute_series(spark: SparkSession, base_dir: str, tz: str = "UTC") -> Dat
 
 
 def ad_hour_trend(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:
-    return trends.hour_trend(accepted_clicks(spark, base_dir), tz)
+    return trends.hour_trend(accepted_clicks(spark, base_dir, ["ts_ms", "ad_id"]), tz)
 
 
 def _clicks_with_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted distinct clicks with the broker time of their message in ms."""
-    log = _log(spark, base_dir)
-    typed = clicks.classify_lines(
-        log.select(*MESSAGE_KEY, "timestamp", utf8_text("value").alias("line"))
-    )
-    return (
-        typed.where(F.col("reason").isNull())
-        .select(*MESSAGE_KEY, tf.timestamp_to_millis("timestamp").alias("arrival_ms"), "ts_ms", "area", "ad_id")
-        .dropDuplicates(MESSAGE_KEY)
-    )
+    typed = clicks.classify_messages(_log(spark, base_dir), keep=["timestamp"])
+    # Copies of a message share their broker time, so distinct still keeps
+    # one row per message.
+    arrival = tf.timestamp_to_millis("timestamp").alias("arrival_ms")
+    return clicks.split_outcomes(typed, [*MESSAGE_KEY, arrival], ["ts_ms", "area", "ad_id"]).distinct()
 
 
 def batch_click_increments(

@@ -19,11 +19,14 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 def distinct_messages(log: DataFrame) -> DataFrame:
     """One row per message; copies of a message collapse into one.
 
-    Copies are identical, so any copy is the message. Plans as a hash
-    aggregate on the message key with a map-side partial step, which removes
-    copies inside each input split before the shuffle.
+    Copies of a message are identical in every column (and so in every
+    column derived from them), so ``distinct`` over the frame's columns keeps
+    exactly one row per message key. It plans as a hash aggregate with a
+    map-side partial step, removing copies inside each input split before the
+    shuffle; a ``dropDuplicates`` on the key would need a sort-based
+    ``first()`` aggregate for its string and binary columns.
     """
-    return log.dropDuplicates(MESSAGE_KEY)
+    return log.distinct()
 
 
 def decode_messages(log: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -40,23 +41,27 @@ def fold_totals(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -
     """Add this micro-batch's counts of one word to its running total.
 
     Batches inside one micro-batch are folded in ascending ``batch_id`` order;
-    micro-batches themselves arrive in ascending ``batch_id`` order.
+    micro-batches themselves arrive in ascending ``batch_id`` order. Plain
+    NumPy keeps the per-word cost small: this runs once per touched word.
     """
     (word,) = key
-    parts = [c for c in chunks if len(c)]
-    if not parts:
+    ids, counts = [], []
+    for chunk in chunks:
+        ids.append(chunk["batch_id"].to_numpy(dtype="int64"))
+        counts.append(chunk["n"].to_numpy(dtype="int64"))
+    if not ids:
         return
-    per_batch = pd.concat(parts).groupby("batch_id", sort=True)["n"].sum()
+    batch_ids = np.concatenate(ids) if len(ids) > 1 else ids[0]
+    n = np.concatenate(counts) if len(counts) > 1 else counts[0]
+    if batch_ids.size == 0:
+        return
+    order = np.argsort(batch_ids, kind="stable")
+    batch_ids, n = batch_ids[order], n[order]
+    starts = np.flatnonzero(np.r_[True, batch_ids[1:] != batch_ids[:-1]])
     before = int(state.get[0]) if state.exists else 0
-    totals = per_batch.cumsum() + before
-    state.update((int(totals.iloc[-1]),))
-    yield pd.DataFrame(
-        {
-            "batch_id": per_batch.index.astype("int64"),
-            "word": word,
-            "total": totals.to_numpy(dtype="int64"),
-        }
-    )
+    totals = np.cumsum(np.add.reduceat(n, starts)) + before
+    state.update((int(totals[-1]),))
+    yield pd.DataFrame({"batch_id": batch_ids[starts], "word": [word] * len(starts), "total": totals})
 
 
 def running_totals(lines: DataFrame) -> DataFrame:
