@@ -47,18 +47,12 @@ def top_ads(counts: DataFrame, n: int = 3, by: tuple[str, ...] = ("day", "area")
 def first_areas(ranked: DataFrame, n: int = 3) -> DataFrame:
     """For each day, the whole ranking of its first ``n`` areas by name.
 
-    Areas are chosen on the small distinct ``(day, area)`` table and joined
-    back; the join side is bounded by days x areas.
+    ``dense_rank`` of the area within its day over the ranked counts: one
+    pass and one shuffle by day. A day's partition holds aggregated counts
+    (areas x ads of that day), never raw clicks.
     """
     w = Window.partitionBy("day").orderBy(F.col("area").asc())
-    chosen = (
-        ranked.select("day", "area")
-        .distinct()
-        .withColumn("_area_rank", F.row_number().over(w))
-        .where(F.col("_area_rank") <= n)
-        .drop("_area_rank")
-    )
-    return ranked.join(chosen, ["day", "area"], "left_semi")
+    return ranked.withColumn("_area_rank", F.dense_rank().over(w)).where(F.col("_area_rank") <= n).drop("_area_rank")
 
 
 def _ordered_entries(top: DataFrame, keys: list[str]) -> DataFrame:
