@@ -8,7 +8,7 @@ batch the ranking of every touched day and area is published again.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,55 +44,164 @@ def batch_increments(clicks: DataFrame, tz: str = "UTC", batch_ms: int = 5000) -
     )
 
 
-def _replay_rankings(n: int):
-    def replay(key, pdf):
-        day, area = key
-        pdf = pdf.sort_values("batch_start_ms", kind="stable")
-        totals: dict[str, int] = {}
-        leaders: list[str] = []
-        out_batch, out_ad, out_clicks, out_rank = [], [], [], []
-        starts = pdf["batch_start_ms"].to_numpy()
-        ads = pdf["ad_id"].to_numpy()
-        adds = pdf["clicks"].to_numpy()
-        i, size = 0, len(pdf)
-        while i < size:
-            batch = starts[i]
-            touched = set(leaders)
-            while i < size and starts[i] == batch:
-                ad = ads[i]
-                totals[ad] = totals.get(ad, 0) + int(adds[i])
+def _top(totals: dict, candidates, n: int) -> list:
+    # Most clicks first, equal clicks by ad id in code point order.
+    return sorted(candidates, key=lambda a: (-totals[a], a))[:n]
+
+
+CHUNK_LEADERS = T.StructType(
+    [
+        T.StructField("day", T.StringType()),
+        T.StructField("area", T.StringType()),
+        T.StructField("chunk", T.LongType()),
+        T.StructField("ad_id", T.StringType()),
+        T.StructField("total", T.LongType()),
+    ]
+)
+
+
+class _Rows:
+    """Column buffers for rows emitted by a streaming replay."""
+
+    def __init__(self, names):
+        self.cols = {name: [] for name in names}
+
+    def add(self, *values):
+        for col, value in zip(self.cols.values(), values):
+            col.append(value)
+
+    def __len__(self) -> int:
+        return len(next(iter(self.cols.values())))
+
+    def frame(self, schema: T.StructType) -> pd.DataFrame:
+        out = pd.DataFrame(self.cols)
+        for field in schema.fields:
+            if isinstance(field.dataType, T.LongType):
+                out[field.name] = out[field.name].astype("int64")
+        for col in self.cols.values():
+            col.clear()
+        return out
+
+
+def _leaders_at_chunk_starts(n: int):
+    """Leaders (with totals) as each chunk of a day and area begins.
+
+    Rows ``(day, area, chunk, ad_id, total)`` arrive sorted by day, area and
+    chunk; ``total`` is an ad's running total at the end of a chunk in which
+    it received clicks. Only the current day and area's totals are held.
+    """
+
+    def replay(frames):
+        out = _Rows(CHUNK_LEADERS.fieldNames())
+        group, chunk, totals, leaders, touched = None, None, {}, [], set()
+        for pdf in frames:
+            for day, area, ch, ad, total in zip(pdf["day"], pdf["area"], pdf["chunk"], pdf["ad_id"], pdf["total"]):
+                if (day, area) != group:
+                    group, chunk, totals, leaders, touched = (day, area), None, {}, [], set()
+                if ch != chunk:
+                    if chunk is not None:
+                        leaders = _top(totals, touched, n)
+                    chunk = ch
+                    for lead in leaders:
+                        out.add(day, area, int(ch), lead, totals[lead])
+                    touched = set(leaders)
+                totals[ad] = int(total)
                 touched.add(ad)
-                i += 1
-            # Counts only grow, so an ad that was not incremented cannot climb
-            # past one that was: the new leaders come from the old leaders and
-            # the ads this batch touched.
-            leaders = sorted(touched, key=lambda a: (-totals[a], a))[:n]
-            for r, ad in enumerate(leaders, start=1):
-                out_batch.append(int(batch))
-                out_ad.append(ad)
-                out_clicks.append(totals[ad])
-                out_rank.append(r)
-        return pd.DataFrame(
-            {
-                "batch_start_ms": pd.Series(out_batch, dtype="int64"),
-                "day": day,
-                "area": area,
-                "ad_id": pd.Series(out_ad, dtype="object"),
-                "clicks": pd.Series(out_clicks, dtype="int64"),
-                "rnk": pd.Series(out_rank, dtype="int64"),
-            }
-        )
+            if len(out):
+                yield out.frame(CHUNK_LEADERS)
 
     return replay
 
 
-def published_rankings(increments: DataFrame, n: int = 3) -> DataFrame:
+def _rankings_within_chunks(n: int):
+    """Top ``n`` after every batch, chunk by chunk.
+
+    Rows arrive sorted by day, area, chunk and batch, with the chunk's seed
+    rows (null ``batch_start_ms``: the leaders as the chunk begins) first;
+    other rows carry an ad's running total after a batch.
+    """
+
+    def replay(frames):
+        out = _Rows(PUBLISHED.fieldNames())
+        state = {"group": None, "batch": None, "totals": {}, "leaders": [], "touched": set()}
+
+        def close_batch():
+            if state["batch"] is None:
+                return
+            day, area, _ = state["group"]
+            totals = state["totals"]
+            state["leaders"] = _top(totals, state["touched"], n)
+            for r, ad in enumerate(state["leaders"], start=1):
+                out.add(state["batch"], day, area, ad, totals[ad], r)
+
+        for pdf in frames:
+            cols = (pdf["day"], pdf["area"], pdf["chunk"], pdf["batch_start_ms"], pdf["ad_id"], pdf["total"])
+            for day, area, ch, batch, ad, total in zip(*cols):
+                if (day, area, ch) != state["group"]:
+                    close_batch()
+                    state.update(group=(day, area, ch), batch=None, totals={}, leaders=[], touched=set())
+                if pd.isna(batch):
+                    state["totals"][ad] = int(total)
+                    continue
+                batch = int(batch)
+                if batch != state["batch"]:
+                    if state["batch"] is None:
+                        state["leaders"] = _top(state["totals"], state["totals"].keys(), n)
+                    else:
+                        close_batch()
+                    state["batch"] = batch
+                    state["touched"] = set(state["leaders"])
+                state["totals"][ad] = int(total)
+                state["touched"].add(ad)
+            if len(out):
+                yield out.frame(PUBLISHED)
+        close_batch()
+        if len(out):
+            yield out.frame(PUBLISHED)
+
+    return replay
+
+
+def published_rankings(increments: DataFrame, n: int = 3, chunk_ms: int = 1_800_000) -> DataFrame:
     """Top ``n`` ads of every (batch, day, area) the batch touched.
 
-    Ranks use cumulative clicks up to the end of the batch. The sequential
-    replay runs per day and area in ``applyInPandas``; its input is the
-    per-batch increments table, whose size per day and area is bounded by the
-    number of batches times the number of ads, whatever the click volume.
+    Ranks use cumulative clicks up to the end of the batch. Counts only grow,
+    so the leaders after a batch come from the leaders before it plus the ads
+    the batch incremented; the same holds for whole chunks of batches. That
+    allows an exact two-level replay that never gives one task a whole day
+    and area. Each replay streams key-sorted rows through ``mapInPandas``
+    (secondary sort), holding only the current group's running totals, so
+    there is no per-group Python call:
+
+    1. a window per ``(day, area, ad)`` gives each increment the ad's running
+       total (rows per key are bounded by the number of batches, not clicks);
+    2. per day and area, a replay over chunk-level totals (``chunk_ms`` long)
+       yields the leaders at the start of every chunk;
+    3. per day, area and chunk, a replay of that chunk's batches, seeded with
+       those leaders, yields the published rankings.
     """
-    rows = increments.select("day", "area", "batch_start_ms", "ad_id", "clicks")
-    return rows.groupBy("day", "area").applyInPandas(_replay_rankings(n), PUBLISHED)
+    running = Window.partitionBy("day", "area", "ad_id").orderBy("batch_start_ms").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    steps = increments.select(
+        "day",
+        "area",
+        tf.floor_to("batch_start_ms", chunk_ms).alias("chunk"),
+        "batch_start_ms",
+        "ad_id",
+        F.sum("clicks").over(running).cast("bigint").alias("total"),
+    )
+    chunk_ends = steps.groupBy("day", "area", "chunk", "ad_id").agg(F.max("total").alias("total"))
+    seeds = (
+        chunk_ends.repartition("day", "area")
+        .sortWithinPartitions("day", "area", "chunk")
+        .select("day", "area", "chunk", "ad_id", "total")
+        .mapInPandas(_leaders_at_chunk_starts(n), CHUNK_LEADERS)
+    )
+    seeded = steps.unionByName(seeds.withColumn("batch_start_ms", F.lit(None).cast("bigint")))
+    return (
+        seeded.repartition("day", "area", "chunk")
+        .sortWithinPartitions("day", "area", "chunk", F.col("batch_start_ms").asc_nulls_first())
+        .select("day", "area", "chunk", "batch_start_ms", "ad_id", "total")
+        .mapInPandas(_rankings_within_chunks(n), PUBLISHED)
+    )

@@ -145,7 +145,9 @@ def test_published_rankings_match_brute_force(spark):
     ]
     inc_df = spark.createDataFrame(increments, "batch_start_ms bigint, day string, area string, ad_id string, clicks bigint")
     inc_df = inc_df.groupBy("batch_start_ms", "day", "area", "ad_id").agg(F.sum("clicks").alias("clicks"))
-    got = rows(batches.published_rankings(inc_df, 3))
+    results = [rows(batches.published_rankings(inc_df, 3, chunk_ms)) for chunk_ms in (1_800_000, 15_000, 5_000)]
+    got = results[0]
+    assert results[1] == got and results[2] == got
     merged = defaultdict(int)
     for b, d, a, ad, c in increments:
         merged[(b, d, a, ad)] += c
