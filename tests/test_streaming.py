@@ -9,7 +9,7 @@ from clickpulse.sources import custom
 from clickpulse.sources.tables import CLICK_LOG, WORD_LINES, stream_files
 from clickpulse.streaming import click_jobs, replay, state
 from clickpulse.streaming.runs import JobPaths, create_marker, run_available
-from clickpulse.streaming.sinks import EpochLog, VersionedStore, latest_by_key, sum_by_key
+from clickpulse.streaming.sinks import DaySnapshots, EpochLog, VersionedStore, sum_by_key
 from clickpulse.streaming.word_jobs import land_slice, run_batch_counts, run_running_counts
 from tests.helpers import rows
 
@@ -153,5 +153,36 @@ def test_top_ads_stream_keeps_store_current(spark, tmp_path):
     ]
     quarantine = spark.read.parquet(paths.table("quarantine"))
     assert rows(quarantine, "offset", "reason") == [(3, "too_few_fields")]
-    counts = latest_by_key(EpochLog(paths.table("counts_log"), partition_by=["day"]).read(spark), ["day", "area", "ad_id"], ["clicks"])
+    counts = DaySnapshots(spark, paths.table("daily_counts"), ["day", "area", "ad_id"]).read()
     assert rows(ranking.top_ads(counts, 3)) == rows(top)
+
+
+def test_top_ads_stream_restarts_and_updates_existing_days(spark, tmp_path):
+    paths = JobPaths(str(tmp_path))
+    landing = paths.landing("log")
+
+    def land(name, start, lines):
+        spark.createDataFrame(
+            [("ad_clicks", 1, start + i, T0, None, v.encode()) for i, v in enumerate(lines)], CLICK_LOG
+        ).write.parquet(f"{landing}/{name}")
+
+    land("part-0", 0, ["1704067200000,N,c,1,a", "1704067200000,N,c,1,a", "1704067200000,N,c,1,b"])
+    first = click_jobs.run_top_ads(spark, stream_files(spark, f"{landing}/*", CLICK_LOG), paths)
+    assert rows(first, "ad_id", "clicks", "rnk") == [("a", 2, 1), ("b", 1, 2)]
+    land("part-1", 10, ["1704070000000,N,c,1,b", "1704070000000,N,c,1,b"])
+    second = click_jobs.run_top_ads(spark, stream_files(spark, f"{landing}/*", CLICK_LOG), paths)
+    assert rows(second, "ad_id", "clicks", "rnk") == [("a", 2, 2), ("b", 3, 1)]
+    store = VersionedStore(spark, paths.table("ranking_store")).read()
+    assert rows(store, "store_key", "field", "payload") == [("top_ads:2024-01-01", "N", '{"b":3,"a":2}')]
+
+
+def test_day_snapshot_merge_is_idempotent(spark, tmp_path):
+    snaps = DaySnapshots(spark, str(tmp_path / "snaps"), ["day", "area", "ad_id"])
+    schema = "day string, area string, ad_id string, clicks bigint"
+    snaps.merge(spark.createDataFrame([("d1", "N", "a", 1), ("d2", "N", "a", 5)], schema), 0)
+    update = spark.createDataFrame([("d1", "N", "a", 4), ("d1", "N", "b", 1)], schema)
+    snaps.merge(update, 1)
+    once = rows(snaps.read())
+    snaps.merge(update, 1)
+    assert rows(snaps.read()) == once == [("d1", "N", "a", 4), ("d1", "N", "b", 1), ("d2", "N", "a", 5)]
+    assert rows(snaps.read(before=1)) == [("d1", "N", "a", 1), ("d2", "N", "a", 5)]
