@@ -186,3 +186,51 @@ def test_day_snapshot_merge_is_idempotent(spark, tmp_path):
     snaps.merge(update, 1)
     assert rows(snaps.read()) == once == [("d1", "N", "a", 4), ("d1", "N", "b", 1), ("d2", "N", "a", 5)]
     assert rows(snaps.read(before=1)) == [("d1", "N", "a", 1), ("d2", "N", "a", 5)]
+
+
+class FolderHashStore:
+    """A stand-in keyed store for the test: one JSON file per key and field."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def hset(self, key, field, value):
+        import hashlib
+        import json
+        import os
+
+        os.makedirs(self.folder, exist_ok=True)
+        name = hashlib.sha1(f"{key}\0{field}".encode()).hexdigest()
+        with open(os.path.join(self.folder, name), "w", encoding="utf-8") as out:
+            json.dump([key, field, value], out)
+
+    def close(self):
+        pass
+
+
+def test_upsert_each_partition_sets_every_field_once(spark, tmp_path):
+    import json
+
+    from clickpulse.streaming.sinks import upsert_each_partition
+
+    folder = str(tmp_path / "store")
+    rows_df = spark.createDataFrame(
+        [("top_ads:d", f"area{i}", f'{{"{i}":1}}') for i in range(20)], "store_key string, field string, payload string"
+    ).repartition(4)
+    upsert_each_partition(rows_df, lambda: FolderHashStore(folder))
+    upsert_each_partition(rows_df, lambda: FolderHashStore(folder))
+    stored = sorted(tuple(json.load(open(p))) for p in (tmp_path / "store").iterdir())
+    assert stored == sorted((r["store_key"], r["field"], r["payload"]) for r in rows_df.collect())
+
+
+def test_console_and_fan_out(spark, tmp_path, capsys):
+    from clickpulse.streaming.sinks import console, fan_out
+
+    paths = JobPaths(str(tmp_path))
+    landing = paths.landing("lines")
+    land_slice(line_rows(spark, BATCHES), landing, "all")
+    stream = stream_files(spark, f"{landing}/*", WORD_LINES)
+    run_available(console(stream.select("value"), rows=2), paths.checkpoint("console"))
+    first, second = EpochLog(paths.table("one")), EpochLog(paths.table("two"))
+    run_available(stream.writeStream.foreachBatch(fan_out(first.write, second.write)), paths.checkpoint("fan"))
+    assert first.read(spark).count() == second.read(spark).count() == 3
