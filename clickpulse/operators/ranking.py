@@ -26,6 +26,20 @@ def daily_counts(clicks: DataFrame, tz: str = "UTC") -> DataFrame:
     )
 
 
+def daily_users(clicks: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Distinct users and clicks per day, area and ad.
+
+    The distinct count is planned as two aggregates (first by day, area, ad
+    and user, then by day, area and ad), each with a map-side partial step,
+    so a hot ad or a very active user is pre-combined in every task.
+    """
+    return (
+        with_day(clicks.select("ts_ms", "area", "ad_id", "user_id"), tz)
+        .groupBy("day", "area", "ad_id")
+        .agg(F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("clicks"))
+    )
+
+
 def _rank_order() -> list[Column]:
     # Most clicks first; equal clicks by ad id in binary (code point) order.
     return [F.col("clicks").desc(), F.col("ad_id").asc()]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions import time as tf
-from clickpulse.operators import batches, clicks, ranking, trends
+from clickpulse.operators import batches, clicks, delays, ranking, trends
 from clickpulse.sources.messages import MESSAGE_KEY, decode_messages, distinct_messages
 from clickpulse.sources.tables import read_table
 
@@ -110,6 +110,16 @@ def _clicks_with_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     return clicks.split_outcomes(typed, [*MESSAGE_KEY, arrival], ["ts_ms", "area", "ad_id"]).distinct()
 
 
+def late_click_report(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:
+    """Accepted clicks per click day and arrival-delay bucket."""
+    return delays.late_click_report(_clicks_with_arrival(spark, base_dir), tz)
+
+
+def ad_click_users(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:
+    """Distinct users and clicks per day, area and ad."""
+    return ranking.daily_users(accepted_clicks(spark, base_dir, ["ts_ms", "area", "ad_id", "user_id"]), tz)
+
+
 def batch_click_increments(
     spark: SparkSession, base_dir: str, tz: str = "UTC", batch_ms: int = 5000
 ) -> DataFrame:
@@ -238,3 +248,18 @@ AD_MINUTE_SERIES_SQL = f"""
 SELECT ad_id, list({{'minute': minute, 'clicks': clicks}} ORDER BY minute) AS series
 FROM ({AD_MINUTE_CLICKS_SQL}) GROUP BY ad_id
 """
+
+LATE_CLICK_REPORT_SQL = f"""
+SELECT left(minute, 10) AS day,
+       CASE WHEN d < 0 THEN 'negative' WHEN d < 1000 THEN 'under_1s' WHEN d < 60000 THEN '1s_to_1m'
+            WHEN d < 3600000 THEN '1m_to_1h' WHEN d < 21600000 THEN '1h_to_6h'
+            WHEN d < 86400000 THEN '6h_to_1d' WHEN d < 259200000 THEN '1d_to_3d' ELSE '3d_or_more' END AS delay_bucket,
+       count(*) AS clicks, max(d) AS max_delay_ms
+FROM (SELECT *, epoch_us(broker_ts) // 1000 - ts_ms AS d FROM ({ACCEPTED_CLICKS_SQL}))
+GROUP BY 1, 2
+"""
+
+AD_CLICK_USERS_SQL = f"""
+SELECT left(minute, 10) AS day, area, ad_id, count(DISTINCT user_id) AS users, count(*) AS clicks
+FROM ({ACCEPTED_CLICKS_SQL}) GROUP BY 1, 2, 3
+"""

@@ -160,3 +160,24 @@ def test_published_rankings_match_brute_force(spark):
         leaders = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
         expected += [(b, d, a, ad, c, r) for r, (ad, c) in enumerate(leaders, start=1)]
     assert got == sorted(expected)
+
+
+def test_daily_users_count_distinct_users(spark):
+    got = rows(ranking.daily_users(sample(spark)).where("area = '华北'"), "ad_id", "users", "clicks")
+    assert got == [("1", 3, 3), ("2", 2, 2), ("3", 1, 1), ("4", 1, 1)]
+    repeat = spark.createDataFrame([(1704067200000, "A", "c", "7", "1")] * 3, CLICKS)
+    assert rows(ranking.daily_users(repeat), "users", "clicks") == [(1, 3)]
+
+
+def test_late_click_buckets(spark):
+    from clickpulse.operators import delays
+
+    base = 1704067200000
+    clicks = spark.createDataFrame(
+        [(base + d, base, "A", "1") for d in [-5, 0, 999, 1000, 59_999, 3_600_000, 86_400_000, 300_000_000]],
+        "arrival_ms bigint, ts_ms bigint, area string, ad_id string",
+    )
+    got = rows(delays.late_click_report(clicks), "delay_bucket", "clicks")
+    assert got == sorted(
+        [("negative", 1), ("under_1s", 2), ("1s_to_1m", 2), ("1h_to_6h", 1), ("1d_to_3d", 1), ("3d_or_more", 1)]
+    )
