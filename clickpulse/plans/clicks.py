@@ -133,7 +133,7 @@ def per_batch_top_ads(
     return batches.published_rankings(increments, n)
 
 
-# Reference SQL (DuckDB dialect) stating what the click queries return, over
+# Expected-result SQL (DuckDB dialect) stating what the click queries return, over
 # the stored tables registered as views under their own names. Tests compare
 # the Spark queries with these.
 

@@ -55,7 +55,7 @@ def offset_ledger_commit(spark: SparkSession, base_dir: str, group: str = DEFAUL
     )
 
 
-# Reference SQL (DuckDB dialect) for the offset queries.
+# Expected-result SQL (DuckDB dialect) for the offset queries.
 
 OFFSET_RANGES_SQL = """
 SELECT topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset,

@@ -53,7 +53,7 @@ def socket_batch_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return words.word_counts(words.lines_from(_lines(spark, base_dir), "socket:"), ["batch_id"])
 
 
-# Reference SQL (DuckDB dialect) for the word queries. DuckDB's
+# Expected-result SQL (DuckDB dialect) for the word queries. DuckDB's
 # ``string_split`` keeps every empty token, so trailing spaces are trimmed
 # first and lines of only spaces give no token, as String.split does.
 
