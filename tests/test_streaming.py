@@ -234,3 +234,23 @@ def test_console_and_fan_out(spark, tmp_path, capsys):
     first, second = EpochLog(paths.table("one")), EpochLog(paths.table("two"))
     run_available(stream.writeStream.foreachBatch(fan_out(first.write, second.write)), paths.checkpoint("fan"))
     assert first.read(spark).count() == second.read(spark).count() == 3
+
+
+def test_watermarked_daily_counts_close_days_and_drop_copies(spark, tmp_path):
+    paths = JobPaths(str(tmp_path))
+    landing = paths.landing("log")
+    day1, day2, day3 = 1704067200000, 1704153600000, 1704240000000
+
+    def land(name, rows_):
+        spark.createDataFrame(
+            [("ad_clicks", 0, off, T0, None, line.encode()) for off, line in rows_], CLICK_LOG
+        ).write.parquet(f"{landing}/{name}")
+
+    land("a", [(0, f"{day1},N,c,1,a"), (1, f"{day1 + 60000},N,c,1,a"), (2, f"{day2},N,c,1,a")])
+    land("b", [(0, f"{day1},N,c,1,a"), (3, f"{day3 + 7 * 3600000},N,c,1,b")])
+    out = click_jobs.run_watermarked_daily(stream_files(spark, f"{landing}/*", CLICK_LOG), paths, "1 hour")
+    got = rows(out, "day", "area", "ad_id", "clicks")
+    # The copy of offset 0 is dropped; day 1 and day 2 are closed by the day-3
+    # click, day 3 is still open.
+    assert ("2024-01-01", "N", "a", 2) in got
+    assert ("2024-01-03", "N", "b", 1) not in got
