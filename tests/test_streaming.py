@@ -254,3 +254,14 @@ def test_watermarked_daily_counts_close_days_and_drop_copies(spark, tmp_path):
     # click, day 3 is still open.
     assert ("2024-01-01", "N", "a", 2) in got
     assert ("2024-01-03", "N", "b", 1) not in got
+
+
+def test_ingest_with_bounded_dedup_state(spark, tmp_path):
+    paths = JobPaths(str(tmp_path))
+    landing = paths.landing("log")
+    rows_ = [("ad_clicks", 0, i, T0 + timedelta(seconds=i), None, f"{1704067200000 + i},N,c,1,a".encode()) for i in range(4)]
+    log = spark.createDataFrame(rows_, CLICK_LOG)
+    log.write.parquet(f"{landing}/a")
+    log.where("offset = 2").write.parquet(f"{landing}/b")
+    got = click_jobs.run_ingest(stream_files(spark, f"{landing}/*", CLICK_LOG), paths, dedup_delay="1 hour")
+    assert rows(got, "offset") == [(0,), (1,), (2,), (3,)]
