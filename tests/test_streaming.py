@@ -265,3 +265,13 @@ def test_ingest_with_bounded_dedup_state(spark, tmp_path):
     log.where("offset = 2").write.parquet(f"{landing}/b")
     got = click_jobs.run_ingest(stream_files(spark, f"{landing}/*", CLICK_LOG), paths, dedup_delay="1 hour")
     assert rows(got, "offset") == [(0,), (1,), (2,), (3,)]
+
+
+def test_dense_positions_match_a_global_rank(spark):
+    import random
+
+    rng = random.Random(5)
+    ids = sorted({rng.randrange(-10_000, 10_000_000) for _ in range(3000)})
+    df = spark.createDataFrame([(i,) for i in ids], "b bigint")
+    got = rows(replay.dense_positions(df, "b", "pos", buckets=17))
+    assert got == [(b, k) for k, b in enumerate(ids)]
