@@ -50,6 +50,22 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return query
 
 
+def run_all_available(runs: list[tuple[DataStreamWriter, str]]) -> list[StreamingQuery]:
+    """Start several queries (each with its own checkpoint) and wait for all.
+
+    Each processes everything available now and stops; they run at the same
+    time, sharing the cluster, instead of one after another.
+    """
+    queries = [start(writer.trigger(availableNow=True), checkpoint) for writer, checkpoint in runs]
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        failure = query.exception()
+        if failure is not None:
+            raise failure
+    return queries
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
