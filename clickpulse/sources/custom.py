@@ -10,7 +10,10 @@ offset range, and rows arrive in ascending ``batch_id`` order.
 Options: ``path`` (Parquet file or folder with ``line_id``, ``batch_id``,
 ``value``), ``ranges`` (default 8), ``min_line_id``/``max_line_id`` and
 ``min_batch_id``/``max_batch_id`` (the span to serve; see
-:func:`line_range_options`).
+:func:`line_range_options`), and ``batch_span``: when set, each micro-batch
+serves at most the next ``batch_span`` consecutive ``batch_id`` values
+(use a processing-time trigger; ``availableNow`` asks once and stops after
+the first span).
 """
 
 from __future__ import annotations
@@ -74,6 +77,8 @@ class _Options:
         self.max_line = int(options["max_line_id"])
         self.min_batch = int(options["min_batch_id"])
         self.max_batch = int(options["max_batch_id"])
+        span = options.get("batch_span")
+        self.batch_span = int(span) if span else None
 
 
 class LineRangeReader(DataSourceReader):
@@ -89,20 +94,30 @@ class LineRangeReader(DataSourceReader):
 
 
 class LineRangeStreamReader(DataSourceStreamReader):
-    """Offsets are ``{"batch_id": b}``: everything below ``b`` has been served."""
+    """Offsets are ``{"batch_id": b}``: everything below ``b`` has been served.
+
+    ``position`` is the end of the last range Spark planned; a restarted query
+    re-plans its last committed range first, which restores it.
+    """
 
     def __init__(self, options: dict):
         self.opts = _Options(options)
+        self.position: int | None = None
 
     def initialOffset(self) -> dict:
         return {"batch_id": self.opts.min_batch}
 
     def latestOffset(self) -> dict:
-        return {"batch_id": self.opts.max_batch + 1}
+        end = self.opts.max_batch + 1
+        if self.opts.batch_span is not None:
+            start = self.opts.min_batch if self.position is None else self.position
+            end = min(end, start + self.opts.batch_span)
+        return {"batch_id": end}
 
     def partitions(self, start: dict, end: dict):
         o = self.opts
         first, until = int(start["batch_id"]), int(end["batch_id"])
+        self.position = until if self.position is None else max(self.position, until)
         if until <= first:
             return []
         return [LineRange(lo, hi, first, until) for lo, hi in _split(o.min_line, o.max_line + 1, o.ranges)]
@@ -133,7 +148,9 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(LineRangeSource)
 
 
-def line_range_options(lines: DataFrame, path: str, ranges: int = 8) -> dict[str, str]:
+def line_range_options(
+    lines: DataFrame, path: str, ranges: int = 8, micro_batches: int | None = None
+) -> dict[str, str]:
     """Options for ``line_ranges`` over the lines stored at ``path``.
 
     The served span comes from one aggregate over the table (four numbers).
@@ -145,7 +162,7 @@ def line_range_options(lines: DataFrame, path: str, ranges: int = 8) -> dict[str
     if b is None or b["lo"] is None:
         return {"path": path, "ranges": str(ranges), "min_line_id": "0", "max_line_id": "-1",
                 "min_batch_id": "0", "max_batch_id": "-1"}
-    return {
+    options = {
         "path": path,
         "ranges": str(ranges),
         "min_line_id": str(b["lo"]),
@@ -153,3 +170,6 @@ def line_range_options(lines: DataFrame, path: str, ranges: int = 8) -> dict[str
         "min_batch_id": str(b["b0"]),
         "max_batch_id": str(b["b1"]),
     }
+    if micro_batches:
+        options["batch_span"] = str(-(-(b["b1"] - b["b0"] + 1) // micro_batches))
+    return options

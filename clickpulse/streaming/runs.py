@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ast
+import json
 import time
 from dataclasses import dataclass
 
@@ -66,6 +68,37 @@ def run_all_available(runs: list[tuple[DataStreamWriter, str]]) -> list[Streamin
     return queries
 
 
+def offset_dict(end) -> dict:
+    """A source's end offset from query progress as a dict (progress reports
+    give it as a dict, JSON text or a Python literal, depending on the source)."""
+    if isinstance(end, dict):
+        return end
+    try:
+        return json.loads(end)
+    except (TypeError, ValueError):
+        return ast.literal_eval(end)
+
+
+def run_until_source_end(
+    writer: DataStreamWriter, checkpoint: str, reached_end, processing_time: str = "0 seconds"
+) -> StreamingQuery:
+    """Run on a fixed interval until ``reached_end(end_offset)`` (a dict) holds
+    for the last completed micro-batch, then stop between batches (for paced
+    sources, which ``availableNow`` would stop after one step)."""
+    query = start(writer.trigger(processingTime=processing_time), checkpoint)
+    while query.isActive:
+        if query.awaitTermination(0.2):
+            break
+        progress = query.lastProgress
+        if progress and progress["sources"] and reached_end(offset_dict(progress["sources"][0]["endOffset"])):
+            stop_between_batches(query)
+            break
+    failure = query.exception()
+    if failure is not None:
+        raise failure
+    return query
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

@@ -275,3 +275,48 @@ def test_dense_positions_match_a_global_rank(spark):
     df = spark.createDataFrame([(i,) for i in ids], "b bigint")
     got = rows(replay.dense_positions(df, "b", "pos", buckets=17))
     assert got == [(b, k) for k, b in enumerate(ids)]
+
+
+def test_custom_source_paces_batches_in_order(spark, tmp_path):
+    from clickpulse.streaming.runs import run_until_source_end
+
+    path = str(tmp_path / "lines")
+    line_rows(spark, [(i, i % 10, f"w{i % 3}") for i in range(1, 101)]).write.parquet(path)
+    custom.register(spark)
+    stored = spark.read.parquet(path)
+    options = custom.line_range_options(stored, path, ranges=3, micro_batches=4)
+    assert options["batch_span"] == "3"
+    stream = spark.readStream.format(custom.SOURCE_NAME).options(**options).load()
+    seen = []
+
+    def record(batch, epoch_id):
+        ids = sorted({r["batch_id"] for r in batch.select("batch_id").collect()})
+        seen.append((epoch_id, ids))
+
+    checkpoint = str(tmp_path / "ck")
+    run_until_source_end(stream.writeStream.foreachBatch(record), checkpoint, lambda end: int(end["batch_id"]) > 9)
+    served = [ids for _, ids in sorted(seen) if ids]
+    assert served == [[0, 1, 2], [3, 4, 5], [6, 7, 8], [9]]
+
+
+def test_custom_source_resumes_after_last_committed_range(spark, tmp_path):
+    from clickpulse.streaming.runs import run_until_source_end
+
+    path = str(tmp_path / "lines")
+    line_rows(spark, [(i, i % 10, f"w{i % 3}") for i in range(1, 101)]).write.parquet(path)
+    custom.register(spark)
+    options = custom.line_range_options(spark.read.parquet(path), path, ranges=2, micro_batches=4)
+    seen = []
+
+    def record(batch, epoch_id):
+        seen.append(sorted({r["batch_id"] for r in batch.select("batch_id").collect()}))
+
+    checkpoint = str(tmp_path / "ck")
+    for stop_at in (6, 10):
+        stream = spark.readStream.format(custom.SOURCE_NAME).options(**options).load()
+        run_until_source_end(
+            stream.writeStream.foreachBatch(record), checkpoint, lambda end, s=stop_at: int(end["batch_id"]) >= s
+        )
+    served = [ids for ids in seen if ids]
+    assert sorted(i for ids in served for i in ids) == list(range(10))
+    assert served == sorted(served)
