@@ -162,7 +162,7 @@ def _rankings_within_chunks(n: int):
     return replay
 
 
-def published_rankings(increments: DataFrame, n: int = 3, chunk_ms: int = 1_800_000) -> DataFrame:
+def published_rankings(increments: DataFrame, n: int = 3, chunk_ms: int = 7_200_000) -> DataFrame:
     """Top ``n`` ads of every (batch, day, area) the batch touched.
 
     Ranks use cumulative clicks up to the end of the batch. Counts only grow,
