@@ -320,3 +320,56 @@ def test_custom_source_resumes_after_last_committed_range(spark, tmp_path):
     served = [ids for ids in seen if ids]
     assert sorted(i for ids in served for i in ids) == list(range(10))
     assert served == sorted(served)
+
+
+def test_managed_read_delivers_from_saved_positions_and_commits(spark, tmp_path):
+    paths = JobPaths(str(tmp_path))
+    log_dir = paths.landing("log")
+    data = [("t", p, o, T0, None, f"m{p}-{o}".encode()) for p in range(3) for o in range(5)]
+    spark.createDataFrame(data, CLICK_LOG).write.parquet(f"{log_dir}/part-0")
+    catalogue = spark.createDataFrame([("t", p, "b", T0) for p in range(3)], "topic string, partition int, leader string, created_at timestamp")
+    ledger = paths.table("ledger")
+    spark.createDataFrame(
+        [(1, "g", "t", 0, 3, 0, T0), (2, "g", "t", 1, 5, 0, T0)],
+        "commit_id bigint, group_id string, topic string, partition int, next_offset bigint, batch_id bigint, committed_at timestamp",
+    ).write.parquet(ledger)
+    got = click_jobs.run_managed_read(spark, f"{log_dir}/*", catalogue, ledger, "g", "t", paths)
+    assert rows(got, "partition", "offset") == [(0, 3), (0, 4)] + [(2, o) for o in range(5)]
+    assert rows(got.where("partition = 0"), "value") == [("m0-3",), ("m0-4",)]
+    positions = spark.read.parquet(ledger).groupBy("partition").agg(F.max("next_offset").alias("p"))
+    assert rows(positions) == [(0, 5), (1, 5), (2, 5)]
+    ranges = spark.read.parquet(paths.table("offset_ranges"))
+    assert rows(ranges, "partition", "from_offset", "until_offset") == [(0, 3, 5), (2, 0, 5)]
+    # A restart with nothing new delivers nothing more.
+    again = click_jobs.run_managed_read(spark, f"{log_dir}/*", catalogue, ledger, "g", "t", paths)
+    assert again.count() == got.count()
+
+
+def test_published_lines_parse_back_to_the_generated_clicks(spark, tmp_path):
+    from clickpulse.operators import clicks, synthetic
+
+    cities = spark.createDataFrame(
+        [(1, "Alpha", "North", 3), (2, "Beta", "East", 1)], "city_id bigint, city_name string, area string, weight int"
+    )
+    typed = synthetic.synthetic_clicks(spark, cities, 500, seed=9, start_ms=1_709_510_400_000)
+    click_jobs.publish_to_log(clicks.render_lines(typed, keys=["seq"]), "ad_clicks", str(tmp_path / "topic"), 4)
+    log = spark.read.parquet(str(tmp_path / "topic"))
+    assert log.where("key is not null").count() == 0
+    parsed = clicks.parse_clicks(log).select(
+        (F.col("offset") * 4 + F.col("partition")).alias("seq"), *clicks.CLICK_COLUMNS
+    )
+    assert rows(parsed) == rows(typed)
+
+
+def test_per_row_sink_stores_every_row_once(spark, tmp_path):
+    from clickpulse.sources.tables import QUEUED_NUMBERS
+    from clickpulse.streaming.row_writer import JsonLinesWriter
+
+    paths = JobPaths(str(tmp_path))
+    landing = paths.landing("numbers")
+    numbers = spark.createDataFrame([(i, i % 3, i * 10 if i % 4 else None, T0) for i in range(40)], QUEUED_NUMBERS)
+    numbers.write.parquet(f"{landing}/part-0")
+    writer = stream_files(spark, f"{landing}/*", QUEUED_NUMBERS).writeStream.foreach(JsonLinesWriter(paths.table("rows")))
+    run_available(writer, paths.checkpoint("rows"))
+    stored = spark.read.schema(QUEUED_NUMBERS).json(paths.table("rows"))
+    assert rows(stored, "entry_id", "batch_id", "value") == rows(numbers, "entry_id", "batch_id", "value")
