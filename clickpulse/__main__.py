@@ -95,6 +95,7 @@ def _value(text: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments, run the named query or job, write its result; returns the exit code."""
     parser = argparse.ArgumentParser(prog="python -m clickpulse", description=__doc__.splitlines()[0])
     parser.add_argument("name", nargs="?", help="query or job to run")
     parser.add_argument("base_dir", nargs="?", help="folder holding the stored tables")

@@ -26,6 +26,7 @@ def _col(c: Column | str) -> Column:
 
 
 def in_timestamp_range(ms: Column | str) -> Column:
+    """Whether epoch milliseconds ``ms`` fall within years 1-9999."""
     m = _col(ms)
     return m.between(MIN_TIMESTAMP_MS, MAX_TIMESTAMP_MS)
 

@@ -21,6 +21,7 @@ NEGATIVE = "negative"
 
 
 def delay_bucket(delay_ms) -> F.Column:
+    """Label of the delay bucket holding ``delay_ms``."""
     bucket = F.when(delay_ms < 0, F.lit(NEGATIVE))
     for bound, label in DELAY_BUCKETS:
         bucket = bucket.when(delay_ms < bound, F.lit(label))

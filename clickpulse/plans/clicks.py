@@ -38,46 +38,57 @@ def redelivery_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def click_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed clicks ``(topic, partition, offset, ts_ms, area, city, user_id, ad_id)``, one per accepted distinct message."""
     return accepted_clicks(spark, base_dir)
 
 
 def click_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine rows ``(topic, partition, offset, value, reason)`` of distinct messages that fail parsing."""
     return clicks.reject_clicks(_log(spark, base_dir))
 
 
 def click_enrich(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:
+    """Typed clicks plus ``event_time`` and ``day``/``minute``/``hm`` labels in ``tz``."""
     return clicks.enrich_clicks(accepted_clicks(spark, base_dir), tz)
 
 
 def click_render_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each typed click rendered back into its five-field wire line."""
     return clicks.render_lines(accepted_clicks(spark, base_dir))
 
 
 def daily_ad_clicks(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:
+    """Clicks per day (in ``tz``), area and ad over the whole log; late clicks count toward their own day."""
     return ranking.daily_counts(accepted_clicks(spark, base_dir, ["ts_ms", "area", "ad_id"]), tz)
 
 
 def ad_ranking(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:
+    """Every ad of each day and area with ``rnk`` (most clicks first, ties by ad id)."""
     return ranking.rank_ads(daily_ad_clicks(spark, base_dir, tz))
 
 
 def top_ads(spark: SparkSession, base_dir: str, n: int = 3, tz: str = "UTC") -> DataFrame:
+    """The ``n`` best-ranked ads of each day and area."""
     return ranking.top_ads(daily_ad_clicks(spark, base_dir, tz), n)
 
 
 def first_areas(spark: SparkSession, base_dir: str, n: int = 3, tz: str = "UTC") -> DataFrame:
+    """For each day, the full rankings of its first ``n`` areas by name."""
     return ranking.first_areas(ad_ranking(spark, base_dir, tz), n)
 
 
 def daily_area_report(spark: SparkSession, base_dir: str, n: int = 3, tz: str = "UTC") -> DataFrame:
+    """Per day, a map from area to its ranked top-``n`` ``(ad_id, clicks)`` list."""
     return ranking.area_report(top_ads(spark, base_dir, n, tz))
 
 
 def top_ads_payloads(spark: SparkSession, base_dir: str, n: int = 3, tz: str = "UTC") -> DataFrame:
+    """Per day and area, the top-``n`` ranking as a compact JSON payload keyed ``top_ads:<day>``."""
     return ranking.payloads(top_ads(spark, base_dir, n, tz))
 
 
 def daily_report_json(spark: SparkSession, base_dir: str, n: int = 3, tz: str = "UTC") -> DataFrame:
+    """Per day, one JSON document holding every area's top-``n`` payload."""
     return ranking.daily_documents(top_ads_payloads(spark, base_dir, n, tz))
 
 
@@ -90,14 +101,17 @@ def ranking_store_upsert(spark: SparkSession, base_dir: str, n: int = 3, tz: str
 
 
 def ad_minute_clicks(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:
+    """Clicks per ad and minute label (in ``tz``) across all areas."""
     return trends.minute_counts(accepted_clicks(spark, base_dir, ["ts_ms", "ad_id"]), tz)
 
 
 def ad_minute_series(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:
+    """Per ad, its ``(minute, clicks)`` entries in minute order."""
     return trends.minute_series(ad_minute_clicks(spark, base_dir, tz))
 
 
 def ad_hour_trend(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:
+    """Clicks per ad and minute inside sliding one-hour windows that start every ten minutes."""
     return trends.hour_trend(accepted_clicks(spark, base_dir, ["ts_ms", "ad_id"]), tz)
 
 
@@ -123,12 +137,14 @@ def ad_click_users(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataF
 def batch_click_increments(
     spark: SparkSession, base_dir: str, tz: str = "UTC", batch_ms: int = 5000
 ) -> DataFrame:
+    """Clicks each five-second arrival batch (broker time) adds per click day, area and ad."""
     return batches.batch_increments(_clicks_with_arrival(spark, base_dir), tz, batch_ms)
 
 
 def per_batch_top_ads(
     spark: SparkSession, base_dir: str, n: int = 3, tz: str = "UTC", batch_ms: int = 5000
 ) -> DataFrame:
+    """The top ``n`` a micro-batched ranking publishes after each arrival batch for the days and areas it touched."""
     increments = batches.batch_increments(_clicks_with_arrival(spark, base_dir), tz, batch_ms)
     return batches.published_rankings(increments, n)
 

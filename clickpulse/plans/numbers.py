@@ -14,10 +14,12 @@ def _numbers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def batch_sums(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One sum per batch of queued numbers (null when all its values are null)."""
     return sums.batch_sums(_numbers(spark, base_dir))
 
 
 def mergeable_sum(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-batch sum and non-null count from per-partition partial states merged after a shuffle."""
     return sums.mergeable_sums(_numbers(spark, base_dir))
 
 

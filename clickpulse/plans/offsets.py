@@ -13,14 +13,17 @@ DEFAULT_GROUP = "ad-top3"
 
 
 def offset_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per partition of the log: first offset, one past the last, and distinct messages."""
     return offsets.read_ranges(read_table(spark, base_dir, "click_log"))
 
 
 def offset_ledger_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current saved position of each group on each partition, from the commit history."""
     return offsets.ledger_positions(read_table(spark, base_dir, "offset_commits"))
 
 
 def resume_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Start offset of every catalogued partition for every group (0 when never saved)."""
     return offsets.resume_positions(
         read_table(spark, base_dir, "topic_partitions"), read_table(spark, base_dir, "offset_commits")
     )
@@ -36,16 +39,19 @@ def group_starts(spark: SparkSession, base_dir: str, group: str, topic: str = CL
 
 
 def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offsets each group is behind the end of each partition."""
     return offsets.consumer_lag(resume_positions(spark, base_dir), read_table(spark, base_dir, "click_log"))
 
 
 def read_from_offsets(spark: SparkSession, base_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
+    """Messages of the click topic at or after ``group``'s resume positions, value as text."""
     return offsets.read_values(
         read_table(spark, base_dir, "click_log"), group_starts(spark, base_dir, group), CLICK_TOPIC
     )
 
 
 def offset_ledger_commit(spark: SparkSession, base_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
+    """Positions ``group`` saves after reading the click topic to its end from its resume positions."""
     return offsets.committed_positions(
         read_table(spark, base_dir, "click_log"),
         read_table(spark, base_dir, "topic_partitions"),

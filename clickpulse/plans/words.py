@@ -13,28 +13,34 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def line_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per token ``(line_id, pos, token)``, cut at single spaces."""
     return words.line_tokens(_lines(spark, base_dir))
 
 
 def batch_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word occurrences per arrival batch (counts restart in every batch)."""
     return words.word_counts(_lines(spark, base_dir), ["batch_id"])
 
 
 def running_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word occurrences over all lines (the final state of a running count)."""
     return words.word_counts(_lines(spark, base_dir))
 
 
 def tumbling_word_counts(spark: SparkSession, base_dir: str, length_ms: int = 3000) -> DataFrame:
+    """Word counts per fixed, epoch-aligned arrival window (default 3 s)."""
     return words.windowed_word_counts(_lines(spark, base_dir), "arrival_ts", length_ms, length_ms)
 
 
 def sliding_word_counts(
     spark: SparkSession, base_dir: str, time_col: str = "arrival_ts", length_ms: int = 6000, slide_ms: int = 3000
 ) -> DataFrame:
+    """Word counts per sliding window (default 6 s every 3 s) of ``time_col``."""
     return words.windowed_word_counts(_lines(spark, base_dir), time_col, length_ms, slide_ms)
 
 
 def console_preview(spark: SparkSession, base_dir: str, rows: int = 10) -> DataFrame:
+    """The first ``rows`` lines of each batch by arrival time, numbered."""
     return words.batch_preview(_lines(spark, base_dir), rows)
 
 

@@ -145,6 +145,7 @@ class LineRangeSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Make ``line_ranges`` available to ``spark.read`` and ``spark.readStream``."""
     spark.dataSource.register(LineRangeSource)
 
 

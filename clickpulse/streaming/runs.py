@@ -36,6 +36,7 @@ def job_paths(spark: SparkSession, job: str, root: str | None = None) -> JobPath
 
 
 def start(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
+    """Start ``writer`` with its checkpoint location (and an optional query name)."""
     w = writer.option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
@@ -150,4 +151,5 @@ def run_until_marker(
 
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """Read a job output table written as Parquet."""
     return spark.read.parquet(path)
