@@ -83,3 +83,14 @@ def test_commits_never_move_backwards(spark, base):
     joined = committed.join(starts, ["group_id", "topic", "partition"])
     assert joined.where(F.col("next_offset") < F.col("start_offset")).count() == 0
     assert committed.count() == starts.count()
+
+
+def test_streaming_jobs_equal_batch_queries(spark, base, tmp_path):
+    from clickpulse.streaming import click_jobs
+
+    streamed = click_jobs.daily_top_ads_job(spark, base, root=str(tmp_path / "top"))
+    assert streamed.exceptAll(click_plans.top_ads(spark, base)).count() == 0
+    assert click_plans.top_ads(spark, base).exceptAll(streamed).count() == 0
+    trend = click_jobs.hour_trend_job(spark, base, root=str(tmp_path / "trend"))
+    assert trend.exceptAll(click_plans.ad_hour_trend(spark, base)).count() == 0
+    assert click_plans.ad_hour_trend(spark, base).exceptAll(trend).count() == 0
