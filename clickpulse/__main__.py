@@ -43,6 +43,7 @@ RUNNABLE: dict[str, Callable[..., DataFrame]] = {
     "per_batch_top_ads": clicks.per_batch_top_ads,
     "late_click_report": clicks.late_click_report,
     "ad_click_users": clicks.ad_click_users,
+    "ad_reach_over_days": clicks.ad_reach_over_days,
     # text lines
     "line_tokens": words.line_tokens,
     "batch_word_counts": words.batch_word_counts,

@@ -40,6 +40,37 @@ def daily_users(clicks: DataFrame, tz: str = "UTC") -> DataFrame:
     )
 
 
+# log2 of the HLL sketch's bucket count: 4 KB sketches, about 1.6% relative error.
+SKETCH_LG_K = 12
+
+
+def daily_reach_sketches(clicks: DataFrame, tz: str = "UTC", lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per day, area and ad: clicks and a mergeable HLL sketch of its users.
+
+    Sketches are fixed-size and merge exactly (``hll_union_agg``), so reach
+    over any span of days is a rollup of stored daily sketches, not a new
+    distinct count over raw clicks. The aggregate has a map-side partial step.
+    """
+    return (
+        with_day(clicks.select("ts_ms", "area", "ad_id", "user_id"), tz)
+        .groupBy("day", "area", "ad_id")
+        .agg(
+            F.count(F.lit(1)).alias("clicks"),
+            F.hll_sketch_agg("user_id", lg_k).alias("users_sketch"),
+        )
+    )
+
+
+def reach_over_days(sketches: DataFrame) -> DataFrame:
+    """Per area and ad over all days in ``sketches``: days, clicks and the
+    estimated number of distinct users (sketches merged, then estimated)."""
+    return sketches.groupBy("area", "ad_id").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("clicks").alias("clicks"),
+        F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).alias("users_estimate"),
+    )
+
+
 def _rank_order() -> list[Column]:
     # Most clicks first; equal clicks by ad id in binary (code point) order.
     return [F.col("clicks").desc(), F.col("ad_id").asc()]

@@ -134,6 +134,13 @@ def ad_click_users(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataF
     return ranking.daily_users(accepted_clicks(spark, base_dir, ["ts_ms", "area", "ad_id", "user_id"]), tz)
 
 
+def ad_reach_over_days(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:
+    """Per area and ad: active days, clicks and estimated distinct users over
+    all days, from mergeable daily user sketches."""
+    clicks_df = accepted_clicks(spark, base_dir, ["ts_ms", "area", "ad_id", "user_id"])
+    return ranking.reach_over_days(ranking.daily_reach_sketches(clicks_df, tz))
+
+
 def batch_click_increments(
     spark: SparkSession, base_dir: str, tz: str = "UTC", batch_ms: int = 5000
 ) -> DataFrame:

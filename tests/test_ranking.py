@@ -181,3 +181,22 @@ def test_late_click_buckets(spark):
     assert got == sorted(
         [("negative", 1), ("under_1s", 2), ("1s_to_1m", 2), ("1h_to_6h", 1), ("1d_to_3d", 1), ("3d_or_more", 1)]
     )
+
+
+def test_reach_sketches_roll_up_across_days(spark):
+    import random
+
+    rng = random.Random(11)
+    day_ms = 86_400_000
+    clicks = [
+        (1704067200000 + rng.randrange(0, 5) * day_ms + rng.randrange(0, day_ms), "A", str(rng.randrange(1, 3)), str(rng.randrange(0, 3000)), )
+        for _ in range(20000)
+    ]
+    df = spark.createDataFrame([(t, a, "c", u, ad) for t, a, ad, u in clicks], CLICKS)
+    sketches = ranking.daily_reach_sketches(df)
+    reach = {r["ad_id"]: r for r in ranking.reach_over_days(sketches).collect()}
+    for ad in ("1", "2"):
+        users = {u for _, _, a, u in clicks if a == ad}
+        assert reach[ad]["days"] == 5
+        assert reach[ad]["clicks"] == sum(1 for _, _, a, _ in clicks if a == ad)
+        assert abs(reach[ad]["users_estimate"] - len(users)) <= 0.05 * len(users)
