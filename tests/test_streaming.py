@@ -373,3 +373,20 @@ def test_per_row_sink_stores_every_row_once(spark, tmp_path):
     run_available(writer, paths.checkpoint("rows"))
     stored = spark.read.schema(QUEUED_NUMBERS).json(paths.table("rows"))
     assert rows(stored, "entry_id", "batch_id", "value") == rows(numbers, "entry_id", "batch_id", "value")
+
+
+def test_watermarked_days_do_not_depend_on_the_session_zone(spark, tmp_path):
+    landing = str(tmp_path / "log")
+    spark.createDataFrame(
+        [("ad_clicks", 0, 0, T0, None, b"1704067200000,N,c,1,a"), ("ad_clicks", 0, 1, T0, None, b"1704240000000,N,c,1,a")],
+        CLICK_LOG,
+    ).write.parquet(f"{landing}/a")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        out = click_jobs.run_watermarked_daily(
+            stream_files(spark, f"{landing}/*", CLICK_LOG), JobPaths(str(tmp_path / "job")), "1 hour"
+        )
+        got = rows(out, "day", "clicks")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [("2024-01-01", 1)]
