@@ -390,3 +390,18 @@ def test_watermarked_days_do_not_depend_on_the_session_zone(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [("2024-01-01", 1)]
+
+
+def test_hour_trend_with_lateness_bound_matches_unbounded_when_nothing_is_late(spark, tmp_path):
+    landing = str(tmp_path / "log")
+    base = 1704067200000
+    lines = [f"{base + k * 7 * 60_000},N,c,1,{'ab'[k % 2]}" for k in range(30)]
+    spark.createDataFrame(
+        [("ad_clicks", 0, i, T0, None, v.encode()) for i, v in enumerate(lines)], CLICK_LOG
+    ).write.parquet(f"{landing}/a")
+    exact = click_jobs.run_hour_trend(stream_files(spark, f"{landing}/*", CLICK_LOG), JobPaths(str(tmp_path / "e")))
+    bounded = click_jobs.run_hour_trend(
+        stream_files(spark, f"{landing}/*", CLICK_LOG), JobPaths(str(tmp_path / "b")), lateness="2 hours"
+    )
+    assert rows(bounded) == rows(exact)
+    assert exact.agg(F.sum("clicks")).first()[0] == 6 * 30
