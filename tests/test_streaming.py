@@ -405,3 +405,16 @@ def test_hour_trend_with_lateness_bound_matches_unbounded_when_nothing_is_late(s
     )
     assert rows(bounded) == rows(exact)
     assert exact.agg(F.sum("clicks")).first()[0] == 6 * 30
+
+
+def test_sliding_word_counts_with_lateness_bound_match_unbounded(spark, tmp_path):
+    from clickpulse.streaming.word_jobs import run_sliding_counts
+
+    landing = str(tmp_path / "lines")
+    land_slice(line_rows(spark, [(i, i, f"w{i % 3} x") for i in range(12)]), landing, "all")
+    exact = run_sliding_counts(stream_files(spark, f"{landing}/*", WORD_LINES), JobPaths(str(tmp_path / "e")))
+    bounded = run_sliding_counts(
+        stream_files(spark, f"{landing}/*", WORD_LINES), JobPaths(str(tmp_path / "b")), lateness="1 minute"
+    )
+    assert rows(bounded) == rows(exact)
+    assert exact.agg(F.sum("n")).first()[0] == 2 * 24
