@@ -9,6 +9,7 @@ over the possible amounts of free room finds that window.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from clickpulse.llm.common import WordCodes
 
+PUNCTUATION = string.punctuation.encode()
 PIECES = "{key} {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -73,11 +75,14 @@ def best_fit_decreasing(lengths: list[int], size: int) -> tuple[list[tuple[int,
     return spots, count
 
 
-def word_token_bytes(tokenizer_json: str, limit: int = 400_000) -> WordCodes:
+def word_token_bytes(tokenizer_json: str, limit: int = 600_000) -> WordCodes:
     """Token ids of a word as little-endian 32-bit bytes, remembered by word.
 
-    Serves tokenizers whose tokens never cross ASCII white space and ignore it,
-    so that a text's ids are those of its words in a row.
+    Serves tokenizers that ignore case and white space and whose tokens never
+    cross white space or the end of a run of letters, so that a text's ids are
+    those of its words in a row, and a word's those of its letters and then of
+    the punctuation that follows. Special tokens start with ``<|`` and are left
+    whole.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -85,10 +90,17 @@ def word_token_bytes(tokenizer_json: str, limit: int = 400_000) -> WordCodes:
     encode = Tokenizer.from_str(tokenizer_json).encode
 
     def ids(word: bytes) -> bytes:
+        if b"<|" not in word:
+            stem = word.rstrip(PUNCTUATION)
+            if stem != word and stem.decode("utf-8", "replace")[-1:].isalpha():
+                return codes[stem] + codes[word[len(stem) :]]
+            if (lower := word.lower()) != word:
+                return codes[lower]
         found = encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
         return b"".join(i.to_bytes(4, "little") for i in found)
 
-    return WordCodes(ids, limit=limit)
+    codes = WordCodes(ids, limit=limit)
+    return codes
 
 
 def pack_documents(

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import chat, mixing, packing, url_filter
+from clickpulse.llm import chat, mixing, packing, shingle_join, url_filter
 from clickpulse.sources.tables import table_path
 
 
@@ -47,3 +47,9 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def repaired_chats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every stored chat with its roles in legal order, rendered turn by turn."""
     return chat.repair_chats(read_table(spark, base_dir, "conversations"))
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    found = shingle_join.near_duplicates(read_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id")
