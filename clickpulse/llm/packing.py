@@ -13,12 +13,11 @@ import string
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from clickpulse.llm.common import WordCodes
-
 PUNCTUATION = string.punctuation.encode()
 PIECES = "{key} {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -75,32 +74,60 @@ def best_fit_decreasing(lengths: list[int], size: int) -> tuple[list[tuple[int,
     return spots, count
 
 
-def word_token_bytes(tokenizer_json: str, limit: int = 600_000) -> WordCodes:
-    """Token ids of a word as little-endian 32-bit bytes, remembered by word.
+class WordTokens(dict):
+    """Token ids of words as little-endian 32-bit bytes, remembered by word.
 
-    Serves tokenizers that ignore case and white space and whose tokens never
-    cross white space or the end of a run of letters, so that a text's ids are
-    those of its words in a row, and a word's those of its letters and then of
-    the punctuation that follows. Special tokens start with ``<|`` and are left
-    whole.
+    Serves tokenizers that ignore case and white space, whose tokens never cross
+    white space or the end of a run of letters, and whose last token of a run
+    ends in ``</w>``. A text's ids are then those of its words in a row, and a
+    word's those of its letters and then of the punctuation that follows.
+    Special tokens start with ``<|`` and are left whole. Forgets all words when
+    it holds ``limit`` of them.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    encode = Tokenizer.from_str(tokenizer_json).encode
 
-    def ids(word: bytes) -> bytes:
-        if b"<|" not in word:
-            stem = word.rstrip(PUNCTUATION)
-            if stem != word and stem.decode("utf-8", "replace")[-1:].isalpha():
-                return codes[stem] + codes[word[len(stem) :]]
-            if (lower := word.lower()) != word:
-                return codes[lower]
-        found = encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        return b"".join(i.to_bytes(4, "little") for i in found)
-
-    codes = WordCodes(ids, limit=limit)
-    return codes
+    def __init__(self, tokenizer_json: str, limit: int = 600_000):
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.encode, self.limit = Tokenizer.from_str(tokenizer_json).encode, limit
+        vocabulary = Tokenizer.from_str(tokenizer_json).get_vocab()
+        self.is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_end[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def __missing__(self, word: bytes) -> bytes:
+        found = self[word] = self._ids(word.decode("utf-8")).tobytes()
+        return found
+
+    def learn(self, fresh: set[bytes]) -> None:
+        """Encode words not seen before, runs of letters all in one call."""
+        parts = {}
+        for word in fresh:
+            if b"<|" not in word:
+                stem = word.lower().rstrip(PUNCTUATION)
+                if stem.decode("utf-8").isalpha():
+                    parts[word] = (stem, word[len(stem) :])
+        stems = [stem for stem in {stem for stem, _ in parts.values()} if stem not in self]
+        ids = self._ids(b" ".join(stems).decode("utf-8"))
+        ends = np.flatnonzero(self.is_end[ids]) + 1
+        if len(ends) == len(stems):  # else some letter falls apart when normalized: word by word then
+            data, start = ids.tobytes(), 0
+            for stem, end in zip(stems, (4 * ends).tolist(), strict=True):
+                self[stem] = data[start:end]
+                start = end
+        for word, (stem, tail) in parts.items():
+            self[word] = self[stem] + self[tail] if tail else self[stem]
+
+    def texts(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text; none for null."""
+        split = [text.encode("utf-8").split() if text else [] for text in texts]
+        if len(self) > self.limit:
+            self.clear()
+        self.learn(set().union(*split) - self.keys())
+        return [b"".join(map(self.__getitem__, found)) for found in split]
 
 
 def pack_documents(
@@ -131,7 +158,7 @@ def pack_documents(
     names = [key, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = word_token_bytes(tokenizer_json)
+        tokens = WordTokens(tokenizer_json)
         sequence = TaskContext.get().partitionId() << 33
         types, rest, held = None, [], 0
 
@@ -147,12 +174,16 @@ def pack_documents(
             sequence, held = sequence + count, 0
             rest.clear()
 
+        def encoded(batch: pa.RecordBatch, tokens: WordTokens, at_once: int = 500) -> Iterator[tuple]:
+            for k in range(0, len(batch), at_once):
+                keys, texts = (column.to_pylist() for column in batch.slice(k, at_once).columns)
+                yield from zip(keys, tokens.texts(texts), strict=True)
+
         for batch in batches:
             types = types or [batch.schema.field(0).type, *[pa.int64()] * 2, pa.binary(), *[pa.int64()] * 3]
             full = []
-            for doc, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                value = value.as_py()
-                ids = b"".join(map(codes.__getitem__, value.encode("utf-8", "replace").split())) + end if value else end
+            for doc, ids in encoded(batch, tokens):
+                ids += end
                 total = len(ids) // 4
                 whole = total - total % window
                 for start in range(0, whole, window):

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import chat, mixing, packing, shingle_join, url_filter
+from clickpulse.llm import chat, mixing, packing, shingle_join, toxicity, url_filter, vector_search
 from clickpulse.sources.tables import table_path
 
 
@@ -53,3 +53,22 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     found = shingle_join.near_duplicates(read_table(spark, base_dir, "documents"))
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def held_out_rows(one_in: int, remainder: int) -> Column:
+    """Rows kept out of training: the checksum of the id decides; a null id is never held out."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % one_in == remainder, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How toxic every document is; a fifth of the documents stays out of training."""
+    docs, held_out = read_table(spark, base_dir, "documents"), held_out_rows(5, 0)
+    model = toxicity.train_toxicity(docs, read_table(spark, base_dir, "labels"), held_out)
+    scored = toxicity.score_toxicity(docs, model, "doc_id", held_out.alias("held_out"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest vectors of every 50th vector."""
+    vectors = read_table(spark, base_dir, "embeddings").select("vec_id", "embedding")
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))

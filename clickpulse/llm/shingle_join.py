@@ -36,6 +36,9 @@ from clickpulse.llm.components import connected_components
 WORDS = 5
 #: Similarity in percent.
 SIMILAR = 80
+BUCKETS = 256
+#: Largest Jaccard distance of a link, with room for rounding.
+LIMIT = 1 - SIMILAR / 100 + 1e-9
 FACTOR, MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -127,6 +130,11 @@ def subset_boundary(list_length: float) -> int:
         size += 1
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of 256 buckets, up to 255."""
+    return np.minimum(np.bincount((shingles & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS), 255).astype(np.uint8).tobytes()
+
+
 def signature(shingles: np.ndarray, counts: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of a set and whether each is common; ``counts`` are those of the shingles."""
     size = len(shingles)
@@ -150,10 +158,10 @@ def signature(shingles: np.ndarray, counts: np.ndarray, boundary: int) -> tuple[
 
 
 def shingle_profiles(docs: DataFrame, most_common: int = 50_000) -> DataFrame:
-    """``row_key, doc_id, n_shingles, set_id, keys, common_keys`` for every document.
+    """``row_key, doc_id, n_shingles, set_id, sketch, keys, common_keys`` for every document.
 
-    Documents with equal sets share a ``set_id``. The keys of a set are put out
-    once per task, however many copies there are.
+    Documents with equal sets share a ``set_id``. The sketch and keys of a set
+    are put out once per task, however many copies there are.
     """
     common, counts, list_length = common_shingles(docs, most_common)
     shared = docs.sparkSession.sparkContext.broadcast((common, counts))
@@ -163,7 +171,7 @@ def shingle_profiles(docs: DataFrame, most_common: int = 50_000) -> DataFrame:
         codes, seen = WordCodes(word_hash), set()
         common, counts = shared.value
         for batch in batches:
-            sizes, ids, light, heavy = [], [], [], []
+            sizes, ids, sketches, light, heavy = [], [], [], [], []
             for value in batch.column(2):
                 shingles = shingle_set(value.as_py(), codes)
                 own = xxhash.xxh3_64_intdigest(shingles.tobytes()) >> 1 if len(shingles) else None
@@ -175,16 +183,17 @@ def shingle_profiles(docs: DataFrame, most_common: int = 50_000) -> DataFrame:
                     known = np.where(common[at] == shingles, counts[at], 0) if len(common) else np.zeros(len(shingles), np.int64)
                     keys, is_common = signature(shingles, known, boundary)
                 sizes.append(len(shingles))
+                sketches.append(None if keys is None else sketch(shingles))
                 ids.append(own)
                 light.append(None if keys is None else keys[~is_common].view(np.int64))
                 heavy.append(None if keys is None else keys[is_common].view(np.int64))
             longs = pa.list_(pa.int64())
-            arrays = [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(light, longs), pa.array(heavy, longs)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *arrays], ["row_key", "doc_id", "n_shingles", "set_id", "keys", "common_keys"])
+            arrays = [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(sketches, pa.binary()), pa.array(light, longs), pa.array(heavy, longs)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *arrays], ["row_key", "doc_id", "n_shingles", "set_id", "sketch", "keys", "common_keys"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select(row_key().alias("row_key"), "doc_id", "text").mapInArrow(
-        profile, f"row_key long, doc_id {kind}, n_shingles long, set_id long, keys array<long>, common_keys array<long>"
+        profile, f"row_key long, doc_id {kind}, n_shingles long, set_id long, sketch binary, keys array<long>, common_keys array<long>"
     )
 
 
@@ -204,6 +213,32 @@ def _lists(profiles: DataFrame) -> DataFrame:
     return light.where("low < high").select("key", "id").distinct().union(heavy.join(several, "key").select("key", "id"))
 
 
+def _plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``pairs`` (``a, b, reach``) without those that can't be within ``reach`` of a link.
+
+    Two sets share at most the smaller count of each bucket, summed up. That
+    rules out nearly all pairs that only share a passage, from 256 bytes a set.
+    """
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            one, two = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, BUCKETS) for k in (3, 4))
+            size = np.array(batch.column(5)), np.array(batch.column(6))
+            both = np.minimum(one, two).sum(axis=1, dtype=np.int64)
+            full = ((one == 255) & (two == 255)).any(axis=1)  # such a bucket may share more
+            both = np.where(full, np.minimum(*size), np.minimum(both, np.minimum(*size)))
+            near = 1 - both / (size[0] + size[1] - both) <= LIMIT + np.array(batch.column(2))
+            yield pa.RecordBatch.from_arrays(batch.columns[:3], ["a", "b", "reach"]).filter(pa.array(near))
+
+    one = sketches.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a"), F.col("n").alias("n_a"))
+    two = sketches.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b"), F.col("n").alias("n_b"))
+    near = 100 * F.least("n_a", "n_b") >= (SIMILAR - 100 * F.col("reach")) * F.greatest("n_a", "n_b")
+    both = pairs.join(one, "a").join(two, "b").where(near)
+    return both.select("a", "b", "reach", "sketch_a", "sketch_b", "n_a", "n_b").mapInArrow(check, "a long, b long, reach double")
+
+
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``id, shingles`` of the sets named in ``wanted`` (``row_key``)."""
 
@@ -219,13 +254,11 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (``a, b`` and more) with ``linked`` and ``distance`` (1 - Jaccard similarity)."""
+    """``pairs`` (``a, b, reach``) with ``linked`` and ``distance`` (1 - Jaccard similarity)."""
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
-    near = F.least(F.size("of_a"), F.size("of_b")) / F.greatest(F.size("of_a"), F.size("of_b"))
-    both = F.when(near > 0, F.size(F.array_intersect("of_a", "of_b"))).cast("long")
+    found = pairs.join(one, "a").join(two, "b").withColumn("both", F.size(F.array_intersect("of_a", "of_b")).cast("long"))
     either = F.size("of_a") + F.size("of_b") - F.col("both")
-    found = pairs.join(one, "a").join(two, "b").withColumn("both", both)
     return found.select(*pairs.columns, (100 * F.col("both") >= SIMILAR * either).alias("linked"), (1 - F.col("both") / either).alias("distance"))
 
 
@@ -235,10 +268,20 @@ def set_links(docs: DataFrame, profiles: DataFrame) -> DataFrame:
     # the set with most shared keys is the likeliest original of its copies
     weights = stored(lists.groupBy("id").agg(F.count("*").alias("weight")), "shingle-weights")
     centre = lists.join(weights, "id").groupBy("key").agg(F.max(F.struct("weight", "id"))["id"].alias("b"))
-    first_rows = profiles.groupBy(F.col("set_id").alias("id")).agg(F.min("row_key").alias("row_key"))
-    sets = stored(_sets(docs, first_rows.join(weights, "id", "left_semi").select("row_key")), "shingle-sets")
-    star = lists.join(centre, "key").where("id != b").select(F.col("id").alias("a"), "b").distinct()
-    star = stored(_compared(star, sets), "shingle-pairs")
+    known = profiles.where("sketch is not null").groupBy(F.col("set_id").alias("id")).agg(
+        F.min(F.struct("row_key", "n_shingles", "sketch")).alias("first")
+    )
+    known = known.join(weights, "id", "left_semi").select("id", "first.row_key", F.col("first.n_shingles").alias("n"), "first.sketch")
+    known = stored(known, "shingle-sketches")
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        pairs = stored(_plausible(pairs, known), "shingle-pairs")
+        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        wanted = stored(known.join(ids, "id", "left_semi").select("row_key"), "shingle-rows")
+        return stored(_compared(pairs, stored(_sets(docs, wanted), "shingle-sets")), "shingle-pairs")
+
+    star = lists.join(centre, "key").where("id != b").select(F.col("id").alias("a"), "b", F.lit(0.0).alias("reach")).distinct()
+    star = compared(star)
     linked = star.where("linked").select("a", "b")
     roots = connected_components(linked)
 
@@ -264,18 +307,16 @@ def set_links(docs: DataFrame, profiles: DataFrame) -> DataFrame:
         .groupBy(F.col("centre").alias("a"), F.col("centre_b").alias("b"))
         .agg(F.max(F.col("radius") + F.col("radius_b")).alias("reach"))
     )
-    known = star.where("not linked").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.lit(0.0).alias("reach"))
-    across = stored(_compared(pairs.join(known, ["a", "b", "reach"], "left_anti"), sets), "shingle-pairs")
-    limit = 1 - SIMILAR / 100 + 1e-9
-    open_pairs = across.where((~F.col("linked")) & (F.col("reach") > 0) & (F.col("distance") <= limit + F.col("reach")))
+    across = compared(pairs)
+    open_pairs = across.where((~F.col("linked")) & (F.col("reach") > 0))
     member = lambda side: groups.select(F.col("centre").alias(side), F.col("id").alias(f"id_{side}"), F.col("radius").alias(f"radius_{side}"))
     members = (
         open_pairs.join(member("a"), "a").join(member("b"), "b")
-        .where(F.col("distance") <= limit + F.col("radius_a") + F.col("radius_b"))
-        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+        .where(F.col("distance") <= LIMIT + F.col("radius_a") + F.col("radius_b"))
+        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), F.lit(0.0).alias("reach"))
     )
-    inner = _compared(members, sets).where("linked").select("a", "b")
-    return linked.union(across.where("linked").select("a", "b")).union(inner)
+    links = linked.union(across.where("linked").select("a", "b"))
+    return links if open_pairs.isEmpty() else links.union(compared(members).where("linked").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
