@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import chat, mixing, packing, shingle_join, toxicity, url_filter, vector_search
+from clickpulse.llm import chat, mixing, packing, shingle_join, toxicity, url_filter, vector_dedup, vector_search
 from clickpulse.sources.tables import table_path
 
 
@@ -72,3 +72,8 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five nearest vectors of every 50th vector."""
     vectors = read_table(spark, base_dir, "embeddings").select("vec_id", "embedding")
     return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many near copies every vector has, and which vector stands for them."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, base_dir, "embeddings"))

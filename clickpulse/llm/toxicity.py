@@ -67,18 +67,24 @@ def listed_terms(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(listed, f"terms array<binary>, face long, `{kept.name}` {kept.dataType.simpleString()}")
 
 
-def label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 60) -> np.ndarray:
-    """Posterior of the toxic class for each distinct row of 0/1 ``votes``.
+def label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, rounds: int = 60) -> np.ndarray:
+    """Posterior of the toxic class for each row of 0/1 ``votes``.
+
+    ``known`` is 0 or 1 for rows that are labelled, else NaN. All labelled rows
+    together weigh as much as all others, which keeps the classes in place.
 
     Expectation maximisation of two classes in which voters fire with their own
     rates. A silent voter abstains: it may not know the language. Only silence
     of all counts, as a voter of its own. Voters that still fire together within
     a class carry less weight each, by the sum of their correlations.
     """
+    given = ~np.isnan(known)
+    counts = np.where(given, counts * max(1.0, counts[~given].sum() / max(1.0, counts[given].sum())), counts)
     total, fired = counts.sum(), votes.sum(axis=1)
     silence = (fired == 0).astype(float)
     posterior = np.choose(np.minimum(fired, 2), (0.01, 0.7, 0.99))
     for _ in range(rounds):
+        posterior = np.where(given, known, posterior)
         share = np.stack([(1 - posterior) * counts, posterior * counts])
         sizes = share.sum(axis=1, keepdims=True) + 1
         rates = (share @ votes + 0.05) / sizes
@@ -88,7 +94,7 @@ def label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 60) -> np.n
         spread = np.diag(together) + 1e-9
         correlation = np.abs(together) / np.sqrt(np.outer(spread, spread))
         np.fill_diagonal(correlation, 0)
-        weight = 1 / (1 + np.where(correlation > 0.1, correlation, 0).sum(axis=1))
+        weight = 1 / (1 + np.where(correlation > 0.5, correlation, 0).sum(axis=1))
         prior = sizes[1, 0] / (total + 2)
         odds = np.log(prior / (1 - prior)) + votes @ (weight * np.log(rates[1] / rates[0])) + silence * np.log(silent[1] / silent[0])
         posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
@@ -180,12 +186,13 @@ def train_toxicity(
     picked = stored(usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0), "toxic-labels")
     lexicon = toxic_terms(docs, picked)
     open_docs = docs.where(~F.coalesce(held_out, F.lit(False)))
-    masks = stored(cast_votes(open_docs, lexicon, F.xxhash64("doc_id", "text").alias("row_key")), "toxic-votes")
-    table = masks.groupBy("mask").count().orderBy("mask").toPandas()  # at most 2 ** VOTERS rows
+    masks = stored(cast_votes(open_docs, lexicon, "doc_id"), "toxic-votes")
+    votes = masks.join(picked, "doc_id", "left").groupBy("mask", "toxic").count()
+    table = votes.orderBy("mask", "toxic").toPandas()  # at most 3 * 2 ** VOTERS rows
     if not len(table):
         return {}, 0.0
     mask, counts = table["mask"].to_numpy(np.int64), table["count"].to_numpy(float)
-    posterior = dict(zip(mask.tolist(), label_model((mask[:, None] >> np.arange(VOTERS)) & 1, counts).tolist(), strict=True))
+    posterior = dict(zip(mask.tolist(), label_model((mask[:, None] >> np.arange(VOTERS)) & 1, counts, table["toxic"].to_numpy(float)).tolist(), strict=True))
 
     # every training document's terms, with the posterior of its votes
     one_in = -(-int(counts.sum()) // training_docs)
