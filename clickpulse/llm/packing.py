@@ -110,6 +110,8 @@ class WordTokens(dict):
                 stem = word.lower().rstrip(PUNCTUATION)
                 if stem.decode("utf-8").isalpha():
                     parts[word] = (stem, word[len(stem) :])
+        if not parts:
+            return
         stems = [stem for stem in {stem for stem, _ in parts.values()} if stem not in self]
         ids = self._ids(b" ".join(stems).decode("utf-8"))
         ends = np.flatnonzero(self.is_end[ids]) + 1
@@ -126,7 +128,7 @@ class WordTokens(dict):
         split = [text.encode("utf-8").split() if text else [] for text in texts]
         if len(self) > self.limit:
             self.clear()
-        self.learn(set().union(*split) - self.keys())
+        self.learn({word for word in set().union(*split) if word not in self})
         return [b"".join(map(self.__getitem__, found)) for found in split]
 
 

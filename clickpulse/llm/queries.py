@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import chat, mixing, packing, shingle_join, toxicity, url_filter, vector_dedup, vector_search
+from clickpulse.llm import chat, edit_counts, language_model, mixing, packing, shingle_join, toxicity, url_filter, vector_dedup, vector_search
 from clickpulse.sources.tables import table_path
 
 
@@ -77,3 +77,14 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many near copies every vector has, and which vector stands for them."""
     return vector_dedup.near_duplicate_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-likelihood of every document; a seventh of them stays out of training."""
+    docs = read_table(spark, base_dir, "documents")
+    return language_model.score_documents(docs, held_out_rows(7, 2), "doc_id")
+
+
+def redacted_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of every document before and after personal data is taken out."""
+    return edit_counts.count_after_edits(read_table(spark, base_dir, "documents"), word_tokenizer(), "doc_id")

@@ -9,11 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import mixing, packing
+from clickpulse.llm import mixing, packing, shingle_join, toxicity
 from clickpulse.llm.common import stored
 from clickpulse.llm.queries import read_table, word_tokenizer
 
 
+def reject_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Leave out documents that score as toxic; learns from the stored labels."""
+    model = toxicity.train_toxicity(docs, read_table(spark, base_dir, "labels"), F.lit(False))
+    scored = toxicity.score_toxicity(docs, model, F.struct("*").alias("row"))
+    return scored.where("score < 0.5").select("row.*")
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Keep one document of every group of near duplicates."""
+    return shingle_join.without_near_duplicates(docs)
+
+
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their target weights."""
     mixed = mixing.mix_sources(docs).where("copies > 0")
@@ -25,7 +37,7 @@ def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     return packing.pack_documents(docs, word_tokenizer())
 
 
-STAGES = [("mix", mix), ("pack", pack)]
+STAGES = [("toxicity", reject_toxic), ("near_duplicates", drop_near_copies), ("mix", mix), ("pack", pack)]
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
