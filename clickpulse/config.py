@@ -1,4 +1,4 @@
-"""Session-level helpers: shared work folders and size-checked broadcasts."""
+"""Session-level helpers: shared work folders and checkpoints."""
 
 from __future__ import annotations
 
@@ -7,13 +7,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Largest dimension table (rows) that is ever broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
@@ -46,18 +42,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when its row count is proven to be within ``limit``.
-
-    Larger inputs are returned unchanged, so the join falls back to a shuffle
-    join (and adaptive execution may still choose a broadcast at run time).
-    The count runs one small job over a dimension-sized input.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint in the shared folder."""
     checkpoint_root(df.sparkSession)

@@ -13,7 +13,6 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.config import bounded_broadcast
 from clickpulse.sources.messages import MESSAGE_KEY, distinct_messages
 from clickpulse.functions.text import utf8_text
 
@@ -55,7 +54,7 @@ def resume_positions(partitions: DataFrame, commits: DataFrame, group: str | Non
     saved = _saved_positions(commits if group is None else commits.where(F.col("group_id") == group))
     if group is None:
         groups = commits.select("group_id").distinct()
-        pairs = catalogue.crossJoin(bounded_broadcast(groups))
+        pairs = catalogue.crossJoin(groups)
     else:
         pairs = catalogue.withColumn("group_id", F.lit(group))
     return pairs.join(saved, ["group_id", *PARTITION_KEY], "left").select(
@@ -91,7 +90,7 @@ def read_from(log: DataFrame, starts: DataFrame) -> DataFrame:
     after a size check; a partition missing from it starts at 0.
     """
     bounds = starts.select(*PARTITION_KEY, "start_offset")
-    joined = log.join(bounded_broadcast(bounds), PARTITION_KEY, "left")
+    joined = log.join(bounds, PARTITION_KEY, "left")
     kept = joined.where(F.col("offset") >= F.coalesce("start_offset", F.lit(0))).drop("start_offset")
     return distinct_messages(kept)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpulse.functions.joins import matching
 from clickpulse.functions.text import json_name
 from clickpulse.operators.clicks import with_day
 
@@ -159,7 +160,6 @@ def merge_store(store: DataFrame, fresh: DataFrame, merged_at: Column | None = N
     """
     stamp = merged_at if merged_at is not None else F.current_timestamp()
     updates = fresh.select("store_key", "field", "payload", stamp.alias("updated_at"))
-    kept = store.select("store_key", "field", "payload", "updated_at").join(
-        updates.select("store_key", "field"), ["store_key", "field"], "left_anti"
-    )
+    kept = store.select("store_key", "field", "payload", "updated_at")
+    kept = matching(kept, updates, ["store_key", "field"], "left_anti")
     return kept.unionByName(updates)

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickpulse.config import bounded_broadcast
 
 # Draw purposes; each names an independent random stream.
 CITY_DRAW = "city"
@@ -24,8 +23,8 @@ AD_RANGE = (1, 5)
 # Milliseconds between consecutive generated clicks.
 CLICK_SPACING_MS = 10
 
-# Largest total catalogue weight expanded into weight units for the lookup.
-MAX_WEIGHT_UNITS = 1_000_000
+# Slots that the weight units are cut into for the lookup.
+SLOTS = 4096
 
 
 def draw(seed: int, purpose: str, row_id: Column | str, modulus: Column | int) -> Column:
@@ -42,19 +41,16 @@ def uniform_int(seed: int, purpose: str, row_id: Column | str, low: int, high: i
     return F.lit(low) + draw(seed, purpose, row_id, high - low + 1)
 
 
-def weight_units(catalogue: DataFrame, label_cols: list[str], weight_col: str = "weight") -> DataFrame:
-    """One row per unit of weight: ``unit`` 0..total-1 mapped to its catalogue row.
+def weight_ranges(catalogue: DataFrame, label_cols: list[str], weight_col: str = "weight") -> DataFrame:
+    """Each catalogue row with its range ``low`` to ``high`` (exclusive) of weight units.
 
-    Rows are laid out by cumulative weight in label order; a row of weight 0
-    gets no unit and is never drawn.
+    Ranges follow each other in label order; a row of weight 0 gets none and is
+    never drawn.
     """
-    order = Window.orderBy(*label_cols).rowsBetween(Window.unboundedPreceding, -1)
-    ranged = catalogue.select(*label_cols, F.col(weight_col).cast("bigint").alias("_w")).withColumn(
-        "_lo", F.coalesce(F.sum("_w").over(order), F.lit(0))
-    )
-    return ranged.where(F.col("_w") > 0).select(
-        *label_cols, F.explode(F.sequence("_lo", F.col("_lo") + F.col("_w") - 1)).alias("unit")
-    )
+    order = Window.orderBy(*label_cols).rowsBetween(Window.unboundedPreceding, 0)
+    weight = F.col(weight_col).cast("bigint")
+    upto = catalogue.select(*label_cols, weight.alias("_w"), F.sum(weight).over(order).alias("high"))
+    return upto.where(F.col("_w") > 0).select(*label_cols, (F.col("high") - F.col("_w")).alias("low"), "high")
 
 
 def assign_weighted(
@@ -62,17 +58,19 @@ def assign_weighted(
 ) -> DataFrame:
     """Give each row a catalogue entry with probability weight / total weight.
 
-    The catalogue is expanded into weight units (a size-checked, catalogue
-    sized table) and each row draws a unit uniformly; the unit lookup is a
-    broadcast equi-join, so the big side is never shuffled.
+    Each row draws a weight unit uniformly. All units are cut into ``SLOTS``
+    equal slots; a catalogue row stands in every slot that its range touches, so
+    the lookup is an equi-join on the slot with a table of at most ``SLOTS`` rows
+    more than the catalogue, however large the weights are.
     """
-    units = weight_units(catalogue, label_cols)
-    if units.limit(MAX_WEIGHT_UNITS + 1).count() > MAX_WEIGHT_UNITS:
-        raise ValueError("catalogue weights are too large to expand; scale them down")
-    # Total weight as a scalar subquery: evaluated once, then a constant.
-    total = units.agg(F.count(F.lit(1))).scalar()
-    drawn = rows.withColumn("unit", draw(seed, purpose, id_col, total))
-    return drawn.join(bounded_broadcast(units, MAX_WEIGHT_UNITS), "unit").drop("unit")
+    ranges = weight_ranges(catalogue, label_cols)
+    total = ranges.agg(F.max("high")).first()[0] or 1
+    width = -(-total // SLOTS)
+    touched = F.sequence(F.floor(F.col("low") / width), F.floor((F.col("high") - 1) / width))
+    slots = ranges.withColumn("slot", F.explode(touched))
+    drawn = rows.withColumn("unit", draw(seed, purpose, id_col, total)).withColumn("slot", F.floor(F.col("unit") / width))
+    found = drawn.join(slots, "slot").where((F.col("unit") >= F.col("low")) & (F.col("unit") < F.col("high")))
+    return found.drop("unit", "slot", "low", "high")
 
 
 def weighted_cities(spark: SparkSession, cities: DataFrame, n: int, seed: int) -> DataFrame:

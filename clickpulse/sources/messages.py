@@ -52,20 +52,23 @@ def kafka_messages(
     topic: str,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> DataFrame:
     """A live Kafka topic as a stream with the message-log columns.
 
     Needs the ``spark-sql-kafka`` connector on the classpath. ``starting_offsets``
     takes ``earliest``, ``latest`` or the JSON built by
     :func:`clickpulse.operators.offsets.starting_offsets_json`; it applies only
-    to a query without a checkpoint, after which the checkpoint wins.
+    to a query without a checkpoint, after which the checkpoint wins. If messages
+    were deleted before they could be read, the query fails, unless
+    ``fail_on_data_loss`` is false.
     """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", str(fail_on_data_loss).lower())
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)

@@ -200,3 +200,10 @@ def test_reach_sketches_roll_up_across_days(spark):
         assert reach[ad]["days"] == 5
         assert reach[ad]["clicks"] == sum(1 for _, _, a, _ in clicks if a == ad)
         assert abs(reach[ad]["users_estimate"] - len(users)) <= 0.05 * len(users)
+
+
+def test_merging_an_entry_without_a_day_twice_changes_nothing(spark):
+    fresh = spark.createDataFrame([(None, "north", "{}"), ("top_ads:2024-03-04", "north", "{}")], "store_key string, field string, payload string")
+    empty = fresh.limit(0).selectExpr("*", "current_timestamp() as updated_at")
+    once = ranking.merge_store(empty, fresh)
+    assert once.count() == ranking.merge_store(once, fresh).count() == 2
