@@ -8,22 +8,31 @@ from pyspark.sql import functions as F
 from clickpulse.llm.common import stored
 
 
+def _followed(moves: DataFrame) -> DataFrame:
+    """``was, now`` with each move followed by that of the id it leads to."""
+    onward = moves.select(F.col("was").alias("via"), F.col("now").alias("end"))
+    return moves.join(onward, F.col("now") == F.col("via")).select("was", F.col("end").alias("now"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``id, root`` for every id in ``links`` (``a, b``): ids that links join share a root.
 
-    Contracts the graph: in each round every id moves to the neighbour with the
-    smallest random rank, or stays if its own is smaller, and the links move
-    along. Ranks are drawn anew each round, so chains shrink by a constant share
-    and a hub takes in its neighbours at once. Ends when no link is left.
+    Contracts the graph: in each round every id moves to the neighbour with most
+    links, or stays if it has more itself, then on to where that one went, and
+    the links move along. Ties are drawn anew each round. A hub takes in its
+    neighbours at once, and at most half of the ids stay, so the rounds grow with
+    the logarithm of the longest chain. Ends when no link is left.
     """
     links = stored(links.select("a", "b").where("a != b").distinct(), "links")
     roots, turn = links.select(F.col("a").alias("id")).union(links.select("b")).distinct().withColumn("root", F.col("id")), 0
     while not links.isEmpty():
         turn += 1
-        ranked = lambda c: F.struct(F.xxhash64(F.col(c), F.lit(turn)).alias("rank"), F.col(c).alias("to"))
-        both = links.select("a", ranked("b").alias("next")).union(links.select(F.col("b").alias("a"), ranked("a")))
-        moves = both.groupBy("a").agg(F.min("next").alias("next"))
-        moves = stored(moves.select(F.col("a").alias("was"), F.least("next", ranked("a"))["to"].alias("now")), "links")
+        both = links.union(links.select("b", "a"))
+        rank = F.struct((-F.count("*")).alias("links"), F.xxhash64("a", F.lit(turn)).alias("draw"), F.col("a").alias("to"))
+        ranks = stored(both.groupBy("a").agg(rank.alias("rank")), "links")
+        near = both.join(ranks.withColumnRenamed("a", "b"), "b").select("a", "rank").union(ranks)
+        moves = near.groupBy(F.col("a").alias("was")).agg(F.min("rank")["to"].alias("now"))
+        moves = stored(_followed(stored(moves, "links")), "links")
         roots = stored(
             roots.join(moves, F.col("root") == F.col("was"), "left").select("id", F.coalesce("now", "root").alias("root")), "links"
         )
