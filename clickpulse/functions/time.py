@@ -65,6 +65,15 @@ def hm_label(ms: Column | str, tz: str = "UTC") -> Column:
     return F.substring(wall_clock(ms, tz), 12, 5)
 
 
+def windows_fit(ms: Column | str, length_ms: int, slide_ms: int) -> Column:
+    """Whether all sliding windows around ``ms`` begin and end within BIGINT.
+
+    False only for times within a few windows of either end of that range.
+    """
+    margin = 2 * (length_ms + slide_ms)
+    return _col(ms).between(-(2**63) + margin, 2**63 - 1 - margin)
+
+
 def ceil_to(ms: Column | str, step_ms: int) -> Column:
     """Smallest multiple of ``step_ms`` not below ``ms`` (epoch aligned)."""
     m = _col(ms).cast("bigint")

@@ -32,9 +32,10 @@ def late_click_report(clicks: DataFrame, tz: str = "UTC") -> DataFrame:
     """Clicks per click day and arrival-delay bucket, with the largest delay seen.
 
     ``clicks`` needs ``arrival_ms`` (broker time) and ``ts_ms`` (click time).
+    A delay too long for BIGINT counts as the longest it holds.
     A two-phase aggregate: each task pre-counts its rows per day and bucket.
     """
-    delay = F.col("arrival_ms") - F.col("ts_ms")
+    delay = F.coalesce(F.try_subtract("arrival_ms", "ts_ms"), F.when(F.col("arrival_ms").isNotNull(), F.lit(2**63 - 1)))
     return (
         clicks.select(tf.day_label("ts_ms", tz).alias("day"), delay_bucket(delay).alias("delay_bucket"), delay.alias("_d"))
         .groupBy("day", "delay_bucket")

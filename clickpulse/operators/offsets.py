@@ -92,7 +92,8 @@ def read_from(log: DataFrame, starts: DataFrame) -> DataFrame:
     bounds = starts.select(*PARTITION_KEY, "start_offset")
     joined = log.join(bounds, PARTITION_KEY, "left")
     kept = joined.where(F.col("offset") >= F.coalesce("start_offset", F.lit(0))).drop("start_offset")
-    return distinct_messages(kept)
+    # a stream keeps what it compares in its state: only the key then, not whole messages
+    return kept.dropDuplicates(MESSAGE_KEY) if log.isStreaming else distinct_messages(kept)
 
 
 def read_values(log: DataFrame, starts: DataFrame, topic: str) -> DataFrame:
@@ -122,6 +123,27 @@ def committed_positions(
     )
 
 
+def save_positions(positions: DataFrame, ledger_path: str, batch_id: int | None = None) -> None:
+    """Append ``positions`` (``group_id, topic, partition, next_offset``) to a commit ledger.
+
+    The commit id follows from the position and its batch, so the commits of a
+    batch that runs again count once.
+    """
+    batch = F.lit(batch_id).cast("bigint")
+    (
+        positions.select(
+            F.xxhash64("group_id", *PARTITION_KEY, "next_offset", batch).alias("commit_id"),
+            "group_id",
+            *PARTITION_KEY,
+            "next_offset",
+            batch.alias("batch_id"),
+            F.current_timestamp().alias("committed_at"),
+        )
+        .write.mode("append")
+        .parquet(ledger_path)
+    )
+
+
 def batch_ranges(batch: DataFrame, batch_id: int) -> DataFrame:
     """Offset ranges one delivered batch covered: ``[from_offset, until_offset)``."""
     return batch.groupBy(*PARTITION_KEY).agg(

@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.config import cut_lineage, new_run_dir
 from clickpulse.functions import time as tf
 from clickpulse.operators import batches, clicks, delays, ranking, trends
 from clickpulse.sources.messages import MESSAGE_KEY, decode_messages, distinct_messages
 from clickpulse.sources.tables import read_table
+from clickpulse.streaming.sinks import VersionedStore
 
 
 def _log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,11 +95,17 @@ def daily_report_json(spark: SparkSession, base_dir: str, n: int = 3, tz: str =
 
 
 def ranking_store_upsert(spark: SparkSession, base_dir: str, n: int = 3, tz: str = "UTC") -> DataFrame:
-    """The ranking store after merging fresh per-area payloads into it."""
+    """The ranking store after merging fresh per-area payloads into it.
+
+    The merged store is written as a version of its own, which readers see
+    once it is complete. The log is ranked once, before the merge.
+    """
     fresh = top_ads_payloads(spark, base_dir, n, tz).select(
         "store_key", F.col("area").alias("field"), "payload"
     )
-    return ranking.merge_store(read_table(spark, base_dir, "ranking_store"), fresh)
+    store = VersionedStore(spark, new_run_dir(spark, "ranking_store"))
+    store.write(ranking.merge_store(read_table(spark, base_dir, "ranking_store"), cut_lineage(fresh)), 0)
+    return store.read()
 
 
 def ad_minute_clicks(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:

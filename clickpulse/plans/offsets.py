@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.config import new_run_dir
 from clickpulse.operators import offsets
 from clickpulse.sources.tables import read_table
 
@@ -51,14 +52,21 @@ def read_from_offsets(spark: SparkSession, base_dir: str, group: str = DEFAULT_G
 
 
 def offset_ledger_commit(spark: SparkSession, base_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
-    """Positions ``group`` saves after reading the click topic to its end from its resume positions."""
-    return offsets.committed_positions(
+    """Positions ``group`` saves after reading the click topic to its end from its resume positions.
+
+    They are appended to a ledger of this run and returned from there; the
+    stored commit history stays as it is.
+    """
+    positions = offsets.committed_positions(
         read_table(spark, base_dir, "click_log"),
         read_table(spark, base_dir, "topic_partitions"),
         group_starts(spark, base_dir, group),
         group,
         CLICK_TOPIC,
     )
+    ledger = new_run_dir(spark, "offset_ledger")
+    offsets.save_positions(positions, ledger)
+    return spark.read.parquet(ledger).select(*positions.columns)
 
 
 # Expected-result SQL (DuckDB dialect) for the offset queries.

@@ -119,8 +119,18 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 
 def stop_between_batches(query: StreamingQuery) -> None:
-    """Stop ``query`` once the micro-batch in flight has finished."""
-    while query.isActive and query.status.get("isTriggerActive"):
+    """Stop ``query`` once the micro-batch in flight has finished.
+
+    A busy query starts its next batch at once. That one is cut off, and redone
+    from the checkpoint by the next run.
+    """
+
+    def finished() -> int:
+        progress = query.lastProgress
+        return progress["batchId"] if progress else -1
+
+    before = finished()
+    while query.isActive and query.status.get("isTriggerActive") and finished() == before:
         time.sleep(0.05)
     query.stop()
 
