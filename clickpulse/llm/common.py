@@ -1,10 +1,10 @@
-"""What several operators share: words, word codes and stored intermediate tables."""
+"""What several operators share: words, word hashes and stored intermediate tables."""
 
 from __future__ import annotations
 
 import string
 
-import xxhash
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,34 +35,57 @@ def word_count(col: Column | str) -> Column:
     return F.coalesce(F.regexp_count(col, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
-def words(text: str | None) -> list[bytes]:
-    """The words of a text as UTF-8 bytes, with A-Z lower-cased.
+class WordHashes:
+    """Hashes all words of a text at once, with A-Z lower-cased.
 
-    ``bytes.lower`` and ``bytes.split`` know ASCII only, which is what
-    ``ascii_lower`` and ``WORD_PATTERN`` say.
+    A word's hash is a polynomial in its bytes, taken from running sums over the
+    text, so the cost is that of a few passes over its bytes, whatever the
+    vocabulary. Texts are read in blocks that end at white space, which bounds
+    the memory.
     """
-    return text.encode("utf-8", "replace").lower().split() if text else []
 
-
-class WordCodes(dict):
-    """Word to code, computed on first sight; forgets all but ``fixed`` when full.
-
-    ``codes[word]`` runs at dictionary speed for words seen before, which in
-    running text are nearly all. ``limit`` bounds the memory of a worker.
-    """
-
-    def __init__(self, code, fixed: dict | None = None, limit: int = 400_000):
-        super().__init__(fixed or {})
-        self.code, self.fixed, self.limit = code, fixed or {}, limit + len(fixed or {})
-
-    def __missing__(self, word):
-        if len(self) >= self.limit:
-            self.clear()
-            self.update(self.fixed)
-        value = self[word] = self.code(word)
-        return value
-
-
-def word_hash(word: bytes) -> int:
-    """A stable non-negative 63-bit hash of a word."""
-    return xxhash.xxh3_64_intdigest(word) >> 1
+    PLAIN = bytes.maketrans((string.ascii_uppercase + "\t\n\v\f\r").encode(), (string.ascii_lowercase + " " * 5).encode())
+    BASE = np.uint64(0x9E3779B97F4A7C15)
+
+    def __init__(self, block: int = 1 << 20):
+        self.block = block
+        self.values = scattered(np.arange(1, 257, dtype=np.uint64) * self.BASE)
+        self.values[ord(" ")] = 0
+        self._powers(1 << 12)
+
+    def _powers(self, size: int) -> None:
+        inverse = np.uint64(pow(int(self.BASE), -1, 1 << 64))
+        self.powers, self.inverses = (np.cumprod(np.full(size, x, np.uint64)) for x in (self.BASE, inverse))
+
+    def _hashed(self, data: bytes) -> np.ndarray:
+        if len(data) > len(self.powers):
+            self._powers(max(len(data), 2 * len(self.powers)))
+        letters = np.frombuffer(data, np.uint8)
+        edges = np.flatnonzero(np.diff(letters != ord(" "), prepend=False, append=False))
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(self.values[letters] * self.powers[: len(data)], out=sums[1:])
+        start, end = edges[::2], edges[1::2]
+        return scattered((sums[end] - sums[start]) * self.inverses[start])
+
+    def __call__(self, text: str | None) -> np.ndarray:
+        """One 64-bit hash a word, in order; none for null."""
+        data = text.encode("utf-8", "replace").translate(self.PLAIN) if text else b""
+        found, at = [], 0
+        while len(data) - at > self.block:
+            end = data.rfind(b" ", at, at + self.block) + 1 or data.find(b" ", at + self.block) + 1 or len(data)
+            found.append(self._hashed(data[at:end]))
+            at = end
+        found.append(self._hashed(data[at:]))
+        return np.concatenate(found)
+
+
+def scattered(x: np.ndarray) -> np.ndarray:
+    """Mixes the bits of unsigned 64-bit numbers."""
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(29))
+
+
+def distinct(x: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; by sorting, which is faster here than numpy's own hash table."""
+    x = np.sort(x)
+    return x[np.append(True, x[1:] != x[:-1])] if len(x) else x

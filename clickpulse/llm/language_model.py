@@ -20,28 +20,41 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.llm.common import WordCodes, stored, word_hash, words
+from clickpulse.llm.common import WordHashes, stored
 
 CLASSES, CLASS_SIZE, STATE = 64, 128, 48
 MODELLED = CLASSES * CLASS_SIZE
-END = b""
+#: Stands for the end mark among the words' hashes, which are never negative.
+END = -1
 
 
-def hashes(text: str | None, codes: WordCodes) -> np.ndarray:
-    """Codes of a text's words and of the end mark."""
-    found = words(text)
-    found.append(END)
-    return np.fromiter(map(codes.__getitem__, found), np.int64, len(found))
+def tokens_of(text: str | None, hashed: WordHashes) -> np.ndarray:
+    """Non-negative hashes of a text's words, then the end mark."""
+    return np.append((hashed(text) >> np.uint64(1)).view(np.int64), END)
+
+
+class Places:
+    """Ranks of the known words by frequency; other words are ``-2 - hash``."""
+
+    def __init__(self, known: np.ndarray):
+        self.ranks = np.argsort(known)
+        self.sorted = known[self.ranks]
+
+    def __call__(self, tokens: np.ndarray) -> np.ndarray:
+        if not len(self.sorted):
+            return -2 - tokens
+        at = np.minimum(np.searchsorted(self.sorted, tokens), len(self.sorted) - 1)
+        return np.where(self.sorted[at] == tokens, self.ranks[at], -2 - tokens)
 
 
 def count_words(docs: DataFrame, block: int = 4_000_000) -> DataFrame:
     """``word`` (hash) and ``count`` over all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, held, size = WordCodes(word_hash), [], 0
+        hashed, held, size = WordHashes(), [], 0
         for batch in batches:
             for value in batch.column(0):
-                held.append(hashes(value.as_py(), codes))
+                held.append(tokens_of(value.as_py(), hashed))
                 size += len(held[-1])
                 if size >= block:
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(np.concatenate(held), return_counts=True)], ["word", "count"])
@@ -212,20 +225,16 @@ def score_documents(docs: DataFrame, held_out: Column, *columns: Column | str, k
     known, frequency = top["word"].to_numpy(np.int64), top["count"].to_numpy(np.int64)
     inside = min(MODELLED, len(known))
     rest_tokens, rest_kinds = tokens - int(frequency[:inside].sum()), kinds - inside
-    place = {w: k for k, w in enumerate(known.tolist())}
-
-    def code(word: bytes) -> int:
-        own = word_hash(word)
-        return place.get(own, -1 - own)
+    place = Places(known)
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = WordCodes(code)
+        hashed = WordHashes()
         for batch in batches:
-            found = [hashes(value.as_py(), codes) for value in batch.column(0)]
+            found = [place(tokens_of(value.as_py(), hashed)) for value in batch.column(0)]
             found = [np.where((x < 0) | (x >= MODELLED), MODELLED, x).astype(np.int32) for x in found]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], ["ids"])
 
-    model = GatedModel.untrained(np.append(frequency[:inside], rest_tokens).astype(float), place.get(word_hash(END), 0))
+    model = GatedModel.untrained(np.append(frequency[:inside], rest_tokens).astype(float), max(0, int(place(np.array([END]))[0])))
     one_in = -(-max(1, tokens) // sample_tokens)
     picked = training.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0).select("text")
     sample = picked.mapInArrow(coded, "ids array<int>").toArrow()["ids"].combine_chunks()
@@ -233,12 +242,12 @@ def score_documents(docs: DataFrame, held_out: Column, *columns: Column | str, k
     shared = docs.sparkSession.sparkContext.broadcast(model.parts)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, model = WordCodes(code), GatedModel(shared.value)
+        hashed, model = WordHashes(), GatedModel(shared.value)
         own = np.log10(frequency + 1)
         for batch in batches:
             if not len(batch):
                 continue
-            found = [hashes(value.as_py(), codes) for value in batch.column(0)]
+            found = [place(tokens_of(value.as_py(), hashed)) for value in batch.column(0)]
             ids = [np.where((x < 0) | (x >= MODELLED), MODELLED, x) for x in found]
             nets = model.score(ids) / np.log(10)
             seen = [x[x >= 0] for x in found]
@@ -249,7 +258,7 @@ def score_documents(docs: DataFrame, held_out: Column, *columns: Column | str, k
                 pa.array([len(x) for x in seen], pa.int64()),
                 pa.array([int((x == MODELLED).sum()) for x in ids], pa.int64()),
                 pa.array(nets), pa.array(base, pa.float64()), pa.array(last, pa.float64()),
-                pa.array([-1 - x[x < 0] for x in found], pa.list_(pa.int64())),
+                pa.array([-2 - x[x < 0] for x in found], pa.list_(pa.int64())),
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], *arrays], [*batch.schema.names[1:], *names])
 

@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpulse.llm.common import WordCodes, stored, word_hash, words
+from clickpulse.llm.common import WordHashes, distinct, scattered, stored
 from clickpulse.llm.components import connected_components
 
 WORDS = 5
@@ -39,21 +39,15 @@ SIMILAR = 80
 BUCKETS = 256
 #: Largest Jaccard distance of a link, with room for rounding.
 LIMIT = 1 - SIMILAR / 100 + 1e-9
-FACTOR, MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _scattered(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * MIXER
-    return x ^ (x >> np.uint64(29))
-
-
-def shingle_set(text: str | None, codes: WordCodes) -> np.ndarray:
+def shingle_set(text: str | None, hashed: WordHashes) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a text's 5-word shingles.
 
     A text of fewer words is one shingle; one without words has none.
     """
-    found = words(text)
-    hashes = np.fromiter(map(codes.__getitem__, found), np.uint64, len(found))
+    hashes = hashed(text)
     size = min(WORDS, len(hashes))
     if not size:
         return hashes
@@ -61,7 +55,7 @@ def shingle_set(text: str | None, codes: WordCodes) -> np.ndarray:
     total = np.full(count, size, np.uint64)
     for k in range(size):
         total = total * FACTOR + hashes[k : k + count]
-    return np.unique(_scattered(total))
+    return distinct(scattered(total))
 
 
 def shared_at_least(size: int) -> int:
@@ -77,7 +71,7 @@ def repeated_shingles(docs: DataFrame, block: int = 4_000_000) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, held, size = WordCodes(word_hash), [], 0
+        hashed, held, size = WordHashes(), [], 0
 
         def counted() -> pa.RecordBatch:
             values, counts = np.unique(np.concatenate(held), return_counts=True)
@@ -87,7 +81,7 @@ def repeated_shingles(docs: DataFrame, block: int = 4_000_000) -> DataFrame:
 
         for batch in batches:
             for value in batch.column(0):
-                held.append(shingle_set(value.as_py(), codes))
+                held.append(shingle_set(value.as_py(), hashed))
                 size += len(held[-1])
                 if size >= block:
                     yield counted()
@@ -148,7 +142,7 @@ def signature(shingles: np.ndarray, counts: np.ndarray, boundary: int) -> tuple[
         one, two = np.triu_indices(len(first), 1)
         one, two = first[one], first[two]
         low, high = np.minimum(shingles[one], shingles[two]), np.maximum(shingles[one], shingles[two])
-        keys.append(_scattered(low * FACTOR + high))
+        keys.append(scattered(low * FACTOR + high))
         common.append(np.minimum(counts[one], counts[two]) > 0)
     if 100 * size >= SIMILAR * boundary:
         first = order[: spare + 1]
@@ -168,12 +162,12 @@ def shingle_profiles(docs: DataFrame, most_common: int = 50_000) -> DataFrame:
     boundary = subset_boundary(list_length)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, seen = WordCodes(word_hash), set()
+        hashed, seen = WordHashes(), set()
         common, counts = shared.value
         for batch in batches:
             sizes, ids, sketches, light, heavy = [], [], [], [], []
             for value in batch.column(2):
-                shingles = shingle_set(value.as_py(), codes)
+                shingles = shingle_set(value.as_py(), hashed)
                 own = xxhash.xxh3_64_intdigest(shingles.tobytes()) >> 1 if len(shingles) else None
                 keys = is_common = None
                 if own is not None and own not in seen:
@@ -243,9 +237,9 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``id, shingles`` of the sets named in ``wanted`` (``row_key``)."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = WordCodes(word_hash)
+        hashed = WordHashes()
         for batch in batches:
-            sets = [shingle_set(value.as_py(), codes) for value in batch.column(0)]
+            sets = [shingle_set(value.as_py(), hashed) for value in batch.column(0)]
             ids = pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 for s in sets], pa.int64())
             yield pa.RecordBatch.from_arrays([ids, pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["id", "shingles"])
 
