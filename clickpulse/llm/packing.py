@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import string
 from collections.abc import Iterator
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -90,13 +91,13 @@ class WordTokens(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.encode, self.limit = Tokenizer.from_str(tokenizer_json).encode, limit
+        self.encode, self.limit = Tokenizer.from_str(tokenizer_json).encode_batch_fast, limit
         vocabulary = Tokenizer.from_str(tokenizer_json).get_vocab()
         self.is_end = np.zeros(max(vocabulary.values()) + 1, bool)
         self.is_end[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.encode([text], add_special_tokens=False)[0].ids, "<u4")
 
     def __missing__(self, word: bytes) -> bytes:
         found = self[word] = self._ids(word.decode("utf-8")).tobytes()
@@ -104,31 +105,32 @@ class WordTokens(dict):
 
     def learn(self, fresh: set[bytes]) -> None:
         """Encode words not seen before, runs of letters all in one call."""
-        parts = {}
-        for word in fresh:
-            if b"<|" not in word:
-                stem = word.lower().rstrip(PUNCTUATION)
-                if stem.decode("utf-8").isalpha():
-                    parts[word] = (stem, word[len(stem) :])
-        if not parts:
+        words = [word for word in fresh if b"<|" not in word]
+        if not words:
             return
-        stems = [stem for stem in {stem for stem, _ in parts.values()} if stem not in self]
-        ids = self._ids(b" ".join(stems).decode("utf-8"))
+        stems = [word.lower().rstrip(PUNCTUATION) for word in words]
+        # joined and split again, the whole list is decoded in one call
+        spelled = b" ".join(stems).decode("utf-8").split(" ")
+        letters = list(map(str.isalpha, spelled))
+        new = {stem: text for stem, text in compress(zip(stems, spelled, strict=True), letters) if stem not in self}
+        ids = self._ids(" ".join(new.values()))
         ends = np.flatnonzero(self.is_end[ids]) + 1
-        if len(ends) == len(stems):  # else some letter falls apart when normalized: word by word then
+        if len(ends) == len(new):  # else some letter falls apart when normalized: word by word then
             data, start = ids.tobytes(), 0
-            for stem, end in zip(stems, (4 * ends).tolist(), strict=True):
+            for stem, end in zip(new, (4 * ends).tolist(), strict=True):
                 self[stem] = data[start:end]
                 start = end
-        for word, (stem, tail) in parts.items():
-            self[word] = self[stem] + self[tail] if tail else self[stem]
+        for word, stem in compress(zip(words, stems, strict=True), letters):
+            if word != stem:
+                self[word] = self[stem] + self[word[len(stem) :]] if len(word) > len(stem) else self[stem]
 
     def texts(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for null."""
-        split = [text.encode("utf-8").split() if text else [] for text in texts]
+        data = [text.encode("utf-8") if text else b"" for text in texts]
+        split = [(text if b"<|" in text else text.lower()).split() for text in data]
         if len(self) > self.limit:
             self.clear()
-        self.learn({word for word in set().union(*split) if word not in self})
+        self.learn(set().union(*split).difference(self))
         return [b"".join(map(self.__getitem__, found)) for found in split]
 
 
