@@ -256,6 +256,19 @@ def test_watermarked_daily_counts_close_days_and_drop_copies(spark, tmp_path):
     assert ("2024-01-03", "N", "b", 1) not in got
 
 
+def test_future_dated_click_closes_no_day(spark, tmp_path):
+    paths = JobPaths(str(tmp_path))
+    landing = paths.landing("log")
+    for k, ahead in enumerate([0, 400, 0, 0]):
+        sent = datetime(2024, 1, 1 + 2 * k, tzinfo=timezone.utc)
+        clicked = int((sent + timedelta(days=ahead)).timestamp() * 1000)
+        message = ("ad_clicks", 0, k, sent, None, f"{clicked},N,c,1,a".encode())
+        spark.createDataFrame([message], CLICK_LOG).write.parquet(f"{landing}/{k}")
+        out = click_jobs.run_watermarked_daily(stream_files(spark, f"{landing}/*", CLICK_LOG), paths, "1 hour")
+    assert rows(out, "day", "clicks") == [("2024-01-01", 1), ("2024-01-05", 1)]
+    assert rows(spark.read.parquet(paths.table("quarantine")), "offset", "reason") == [(1, "future_time")]
+
+
 def test_ingest_with_bounded_dedup_state(spark, tmp_path):
     paths = JobPaths(str(tmp_path))
     landing = paths.landing("log")
