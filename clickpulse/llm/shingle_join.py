@@ -132,9 +132,9 @@ def sketch(shingles: np.ndarray) -> bytes:
 def signature(shingles: np.ndarray, counts: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of a set and whether each is common; ``counts`` are those of the shingles."""
     size = len(shingles)
-    spare = size - shared_at_least(size)
-    if not spare:  # links with equal sets only
+    if 100 * size < SIMILAR * (size + 1):  # links with equal sets only
         return shingles[:0], counts[:0] > 0
+    spare = size - shared_at_least(size)
     order = np.lexsort((shingles, counts))
     keys, common = [], []
     if size < boundary:

@@ -65,6 +65,8 @@ def test_packed_pieces_restore_every_document(docs, tokenizer):
 
 def test_near_duplicates_equal_brute_force(spark, docs):
     close = [(100 + k, made_up(1, 200).replace("w1 ", f"z{k} ", k % 4), "a", "x") for k in range(12)]
+    short = made_up(9, 8)
+    close += [(120, short, "a", "x"), (121, short + " more", "a", "x"), (122, made_up(8, 7), "a", "x"), (123, made_up(8, 7) + " more", "a", "x")]
     docs = docs.union(spark.createDataFrame(close, DOCS))
     rows = docs.select("doc_id", "text").collect()
     sets = []
