@@ -314,12 +314,13 @@ def set_links(docs: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Near-duplicate groups of documents: ``row_key, doc_id, n_shingles, component_id``.
+    """Near-duplicate groups of documents: ``row_key, doc_id, n_shingles, component_id, root``.
 
     Takes ``doc_id`` and ``text``; one row per document. ``component_id`` is the
     smallest ``doc_id`` reachable by links. Documents without words link with
     nothing; documents with equal sets always link. A null ``doc_id`` counts
-    only where a whole component has no other.
+    only where a whole component has no other. Ids may be null or repeat, so only
+    ``root`` tells components apart; it is null for documents without words.
     """
     profiles = stored(shingle_profiles(docs), "shingle-profiles")
     roots = connected_components(set_links(docs, profiles))
@@ -327,7 +328,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     joined = joined.withColumn("root", F.coalesce("root", "set_id"))
     smallest = stored(joined.groupBy(F.col("root").alias("of")).agg(F.min("doc_id").alias("least")), "shingle-roots")
     return joined.join(smallest, F.col("root") == F.col("of"), "left").select(
-        "row_key", "doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id")
+        "row_key", "doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id"), "root"
     )
 
 
@@ -337,10 +338,10 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     Keeps the one with the smallest id. Documents without words all stay.
     """
     found = near_duplicates(docs)
-    named = found.where("n_shingles > 0").groupBy("component_id").agg(
+    named = found.where("n_shingles > 0").groupBy("root").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))["row_key"].alias("keep")
     )
-    grouped = found.where("n_shingles > 0").join(named, found["component_id"].eqNullSafe(named["component_id"]))
+    grouped = found.where("n_shingles > 0").join(named, "root")
     dropped = stored(grouped.where("row_key != keep").select("row_key").distinct(), "near-duplicates")
     repeated = stored(found.where("n_shingles > 0").groupBy("row_key").count().where("count > 1").select("row_key"), "near-duplicates")
     keyed = docs.select(F.struct("*").alias("row"), row_key().alias("row_key")).join(dropped, "row_key", "left_anti")

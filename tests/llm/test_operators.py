@@ -91,6 +91,13 @@ def test_near_duplicates_equal_brute_force(spark, docs):
     assert kept.count() == len({own for own, s in zip(root, sets, strict=True) if s}) + sum(not s for s in sets)
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = [made_up(k, 30) for k in range(4)]
+    docs = spark.createDataFrame([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (None, texts[0])], "doc_id long, text string")
+    kept = shingle_join.without_near_duplicates(docs).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+
+
 @pytest.mark.parametrize("roles", [["user"], ["assistant", "user"], ["system", "system", "assistant"], [None, "user", "user", "tool", "assistant"]])
 def test_repaired_chats_are_legal_and_do_not_depend_on_chunks(spark, roles):
     turns = [(1, k, role, f"t{k}") for k, role in enumerate(roles)]
