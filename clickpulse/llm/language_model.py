@@ -7,8 +7,9 @@ short softmaxes instead of one over the vocabulary. The last class holds all
 words beyond the modelled ones; within it a word has its share of the corpus
 counts. The state runs on through a document, however long it is.
 
-Word counts cover all training documents. The network is trained in numpy by
-truncated backpropagation on a bounded sample of them.
+Word counts and network cover all training documents. Each partition trains its
+own copy of the network in numpy by truncated backpropagation, and the copies
+are averaged after every pass.
 """
 
 from __future__ import annotations
@@ -70,10 +71,27 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class GatedModel:
-    """The network: its ``parts`` by name, and the code of the end mark."""
+    """The network: its ``parts`` by name, and the code of the end mark.
+
+    ``squares`` sums up the squared slopes of each part, which set its step sizes.
+    """
 
     def __init__(self, parts: dict[str, np.ndarray], end: int = 0):
         self.parts, self.end = parts, end
+        self.squares = {k: np.full_like(v, 1e-6) for k, v in parts.items()}
+
+    def packed(self) -> np.ndarray:
+        """All parts and squares in one row of numbers."""
+        return np.concatenate([v.reshape(-1) for of in (self.parts, self.squares) for v in of.values()])
+
+    def unpacked(self, numbers: np.ndarray) -> GatedModel:
+        """A model of this shape with the parts and squares that ``packed`` put in a row."""
+        new, at = GatedModel(dict(self.parts), self.end), 0
+        for of in (new.parts, new.squares):
+            for name, part in of.items():
+                of[name] = numbers[at : at + part.size].reshape(part.shape).copy()
+                at += part.size
+        return new
 
     @classmethod
     def untrained(cls, counts: np.ndarray, end: int) -> GatedModel:
@@ -133,13 +151,15 @@ class GatedModel:
             result[own] += share @ p["words"][k].T
         return result
 
-    def train(self, stream: np.ndarray, epochs: int = 2, lanes: int = 64, window: int = 32, rate: float = 0.05) -> None:
-        """Truncated backpropagation: slopes stop at a window's start, the state doesn't."""
-        p = self.parts
-        steps = (len(stream) - 1) // lanes
-        squares = {k: np.full_like(v, 1e-6) for k, v in p.items()}
-        text = stream[: lanes * steps].reshape(lanes, steps) if steps else stream[:0].reshape(lanes, 0)
-        for _ in range(epochs):
+    def train(self, stream: np.ndarray, epochs: int = 1, lanes: int = 64, window: int = 32, rate: float = 0.05) -> None:
+        """Truncated backpropagation: slopes stop at a window's start, the state doesn't.
+
+        The stream is cut into lanes of equal length; what is left over is a lane of its own.
+        """
+        p, squares = self.parts, self.squares
+        even = len(stream) // lanes * lanes
+        for text in [stream[:even].reshape(lanes, -1), stream[even:].reshape(1, -1)] * epochs:
+            lanes, steps = text.shape
             state, last = np.zeros((lanes, STATE), np.float32), np.zeros((lanes, STATE), np.float32)
             for start in range(0, steps, window):
                 ids = text[:, start : start + window]
@@ -164,10 +184,10 @@ class GatedModel:
                     "add": d_state * (1 - f) * (1 - z**2),
                     "show": d_shown * bent * o * (1 - o),
                 }
-                rows, place = np.unique(ids, return_inverse=True)
+                order = np.argsort(ids, axis=None, kind="stable")
+                rows, first = np.unique(ids.reshape(-1)[order], return_index=True)
                 for name, slope in gates.items():
-                    total = np.zeros((len(rows), STATE), np.float32)
-                    np.add.at(total, place.reshape(-1), slope.reshape(-1, STATE))
+                    total = np.add.reduceat(slope.reshape(-1, STATE)[order], first, axis=0)
                     squares[name][rows] += total**2
                     p[name][rows] -= rate * total / np.sqrt(squares[name][rows])
                 for name, slope in slopes.items():
@@ -208,7 +228,53 @@ class GatedModel:
         return result
 
 
-def score_documents(docs: DataFrame, held_out: Column, *columns: Column | str, known_words: int = 65_536, sample_tokens: int = 1_500_000) -> DataFrame:
+def _averaged(one: tuple[int, np.ndarray], two: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
+    """Average of two packed models, by the tokens each has read."""
+    tokens = one[0] + two[0]
+    share = np.float32(two[0] / max(1, tokens))
+    return tokens, one[1] * (1 - share) + two[1] * share
+
+
+def train_on_all(docs: DataFrame, model: GatedModel, place: Places, tokens: int, passes: int = 2, block: int = 1 << 18) -> GatedModel:
+    """``model`` after ``passes`` over every text of ``docs``, which hold ``tokens`` tokens.
+
+    Each task trains a copy on its texts, a block of tokens at a time. Copies are
+    averaged in a tree of tasks, so the few that are left for the driver don't
+    grow with the corpus. A copy that has read little has learned little, so
+    small partitions go to one task until it has a million tokens.
+    """
+    texts = docs.select("text").coalesce(max(1, tokens // 1_000_000))
+    for _ in range(passes):
+        shared = docs.sparkSession.sparkContext.broadcast((model, model.packed()))
+
+        def train(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            hashed, held, size, read = WordHashes(), [], 0, 0
+            own = shared.value[0].unpacked(shared.value[1])
+            for batch in batches:
+                for value in batch.column(0):
+                    held.append(modelled(place(tokens_of(value.as_py(), hashed))))
+                    size += len(held[-1])
+                    if size >= block:
+                        own.train(np.concatenate(held))
+                        held, size, read = [], 0, read + size
+            if size:
+                own.train(np.concatenate(held))
+            if read + size:
+                yield pa.RecordBatch.from_arrays([pa.array([read + size], pa.int64()), pa.array([own.packed().tobytes()], pa.binary())], ["tokens", "model"])
+
+        copies = texts.mapInArrow(train, "tokens long, model binary").rdd.map(lambda row: (row["tokens"], np.frombuffer(row["model"], np.float32)))
+        read, numbers = copies.treeAggregate((0, np.zeros(1, np.float32)), _averaged, _averaged, depth=6)
+        if read:
+            model = model.unpacked(numbers)
+    return model
+
+
+def modelled(places: np.ndarray) -> np.ndarray:
+    """Ranks of the modelled words; all others share the code of the last class."""
+    return np.where((places < 0) | (places >= MODELLED), MODELLED, places)
+
+
+def score_documents(docs: DataFrame, held_out: Column, *columns: Column | str, known_words: int = 65_536) -> DataFrame:
     """Score every whole text; learn only from rows where ``held_out`` is false.
 
     Returns ``columns`` and ``held_out, n_tokens, n_known, train_tokens,
@@ -227,18 +293,8 @@ def score_documents(docs: DataFrame, held_out: Column, *columns: Column | str, k
     rest_tokens, rest_kinds = tokens - int(frequency[:inside].sum()), kinds - inside
     place = Places(known)
 
-    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashed = WordHashes()
-        for batch in batches:
-            found = [place(tokens_of(value.as_py(), hashed)) for value in batch.column(0)]
-            found = [np.where((x < 0) | (x >= MODELLED), MODELLED, x).astype(np.int32) for x in found]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], ["ids"])
-
     model = GatedModel.untrained(np.append(frequency[:inside], rest_tokens).astype(float), max(0, int(place(np.array([END]))[0])))
-    one_in = -(-max(1, tokens) // sample_tokens)
-    picked = training.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0).select("text")
-    sample = picked.mapInArrow(coded, "ids array<int>").toArrow()["ids"].combine_chunks()
-    model.train(np.asarray(sample.flatten()))
+    model = train_on_all(training, model, place, tokens)
     shared = docs.sparkSession.sparkContext.broadcast(model.parts)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,7 +304,7 @@ def score_documents(docs: DataFrame, held_out: Column, *columns: Column | str, k
             if not len(batch):
                 continue
             found = [place(tokens_of(value.as_py(), hashed)) for value in batch.column(0)]
-            ids = [np.where((x < 0) | (x >= MODELLED), MODELLED, x) for x in found]
+            ids = [modelled(x) for x in found]
             nets = model.score(ids) / np.log(10)
             seen = [x[x >= 0] for x in found]
             base = [own[x].sum() for x in seen]

@@ -194,6 +194,15 @@ def test_document_scores(docs):
     assert all(r.score < 0 and r.base_score < 0 and r.n_known <= r.n_tokens for r in rows)
 
 
+def test_language_model_learns_every_training_text(spark):
+    """Six texts of 20 words in a fixed order, a million and a half tokens in all."""
+    line = F.concat_ws(" ", *[F.concat(F.lit(f"v{k}x"), F.col("id") % 6) for k in range(20)])
+    docs = spark.range(0, 1560, 1, 4).select("id", F.repeat(F.concat(line, F.lit(" ")), 50).alias("text"))
+    rows = language_model.score_documents(docs, F.lit(False), "id").where("id < 6").collect()
+    assert len(rows) == 6
+    assert all(r.score > r.base_score + r.n_tokens for r in rows)
+
+
 def test_edits_keep_counts_exact(tokenizer):
     with open(tokenizer, encoding="utf-8") as file:
         tokens = packing.WordTokens(file.read())
