@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import chat, edit_counts, language_model, mixing, packing, shingle_join, toxicity, url_filter, vector_dedup, vector_search
+from clickpulse.llm import chat, edit_counts, filter_audit, language_model, mixing, packing, shingle_join, toxicity, url_filter, vector_dedup, vector_search
 from clickpulse.sources.tables import table_path
 
 
@@ -88,3 +88,8 @@ def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
 def redacted_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tokens of every document before and after personal data is taken out."""
     return edit_counts.count_after_edits(read_table(spark, base_dir, "documents"), word_tokenizer(), "doc_id")
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five text filters remove from every source, alone and in all orders."""
+    return filter_audit.audit_filters(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
