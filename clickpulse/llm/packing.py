@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import string
+import unicodedata
 from collections.abc import Iterator
 from itertools import compress
 from pathlib import Path
@@ -75,6 +76,11 @@ def best_fit_decreasing(lengths: list[int], size: int) -> tuple[list[tuple[int,
     return spots, count
 
 
+def only_letters(text: str) -> bool:
+    """Whether a text is letters, also once normalized; some letters then end in a mark, which joins what follows."""
+    return text.isalpha() and (text.isascii() or unicodedata.normalize("NFC", text).lower().isalpha())
+
+
 class WordTokens(dict):
     """Token ids of words as little-endian 32-bit bytes, remembered by word.
 
@@ -111,7 +117,7 @@ class WordTokens(dict):
         stems = [word.lower().rstrip(PUNCTUATION) for word in words]
         # joined and split again, the whole list is decoded in one call
         spelled = b" ".join(stems).decode("utf-8").split(" ")
-        letters = list(map(str.isalpha, spelled))
+        letters = list(map(only_letters, spelled))
         new = {stem: text for stem, text in compress(zip(stems, spelled, strict=True), letters) if stem not in self}
         ids = self._ids(" ".join(new.values()))
         ends = np.flatnonzero(self.is_end[ids]) + 1
@@ -126,11 +132,14 @@ class WordTokens(dict):
 
     def texts(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for null."""
-        data = [text.encode("utf-8") if text else b"" for text in texts]
-        split = [(text if b"<|" in text else text.lower()).split() for text in data]
+        return self.ids([text.encode("utf-8") if text else b"" for text in texts])
+
+    def ids(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text in UTF-8."""
+        split = [(text if b"<|" in text else text.lower()).split() for text in texts]
         if len(self) > self.limit:
             self.clear()
-        self.learn(set().union(*split).difference(self))
+        self.learn({word for word in set().union(*split) if word not in self})
         return [b"".join(map(self.__getitem__, found)) for found in split]
 
 
