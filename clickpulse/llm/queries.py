@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import chat, edit_counts, filter_audit, language_model, mixing, packing, shingle_join, toxicity, url_filter, vector_dedup, vector_search
+from clickpulse.llm import chat, chunk_codec, edit_counts, filter_audit, language_model, mixing, packing, shingle_join, toxicity, url_filter, vector_dedup, vector_search
 from clickpulse.sources.tables import table_path
 
 
@@ -93,3 +93,15 @@ def redacted_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """What five text filters remove from every source, alone and in all orders."""
     return filter_audit.audit_filters(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of every document, with checksums of its ids and of the text that they give back."""
+    encoded = chunk_codec.encode_texts(read_table(spark, base_dir, "documents"), word_tokenizer(), "doc_id")
+    decoded = chunk_codec.decode_texts(encoded, word_tokenizer(), "doc_id", "ids")
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
