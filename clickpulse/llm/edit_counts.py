@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from clickpulse.llm.packing import WordTokens
 
 #: Mail addresses, network addresses and long numbers, with what replaces them.
+#: A mail address is only looked for where a run of its characters starts, so a long run is read once.
 REDACTIONS = (
-    (re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+"), "<mail>"),
+    (re.compile(r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+"), "<mail>"),
     (re.compile(r"\b\d{1,3}(?:\.\d{1,3}){3}\b"), "<address>"),
     (re.compile(r"\+?\d[\d ()-]{7,}\d"), "<number>"),
 )
