@@ -7,11 +7,12 @@ so it carries the rules' sense over to hosts that no rule names.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.config import new_run_dir
 from clickpulse.llm.common import ascii_lower, stored
 
 #: (verdict, host and path): a rule holds for its host and all subdomains.
@@ -83,6 +84,10 @@ def judge_urls(
         only = "block" if seen == {1.0} else "allow"
         return parsed.select("row", "host", "path", rule, F.coalesce(by_rule, F.lit(only)).alias("verdict"))
     model = LogisticRegression(maxIter=25, regParam=1e-3).fit(hashed.transform(table).select("label", "features"))
+    # read back without its training summary, which holds the session and can't be sent to tasks
+    saved = f"{new_run_dir(pages.sparkSession, 'url-model')}/model"
+    model.save(saved)
+    model = LogisticRegressionModel.load(saved)
     # only URLs without a rule need their n-grams
     grams = F.when(F.col("fit").isNull(), char_ngrams(F.col("host"), F.col("path"))).otherwise(F.array().cast("array<string>"))
     judged = model.transform(hashed.transform(parsed.withColumn("grams", grams)))

@@ -2,9 +2,11 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from clickpulse.llm import chat, edit_counts, language_model, mixing, packing, shingle_join, toxicity, url_filter, vector_dedup, vector_search
@@ -123,6 +125,15 @@ def test_url_rules(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_urls_are_judged_after_a_run_was_observed(spark):
+    seen = Observation("rows")
+    spark.range(5).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get["n"] == 5
+    urls = [f"http://a{k}.{'com/en' if k % 2 else 'net/es'}/{k}" for k in range(40)] + ["http://other.org/en"]
+    pages = spark.createDataFrame([(k, u) for k, u in enumerate(urls)], "page_id long, url string")
+    assert url_filter.judge_urls(pages).where("rule is null").count() == 1
+
+
 def vectors_table(spark):
     random_ = np.random.default_rng(3)
     data = random_.standard_normal((300, 16))
@@ -217,3 +228,19 @@ def test_edits_keep_counts_exact(tokenizer):
             counted.replace(start, end, new)
             assert counted.text == text
             assert counted.total == len(tokens.texts([text])[0]) // 4
+
+
+def test_counts_after_redaction_are_those_of_the_tokenizer(spark, tokenizer):
+    """Addresses and numbers are made up."""
+    from tokenizers import Tokenizer
+
+    encode = Tokenizer.from_file(tokenizer).encode
+    texts = ["mail a.b+c@some-host.example.org now, ALİ.", "from 10.0.0.1 or +1 (555) 010 9999!", "no data", "", None, "x" * 1_000_000, "@a@b.c@d.e " * 30, "q@ " * 1000]
+    edited = ["mail <mail> now, ALİ.", "from <address> or <number>!", *texts[2:6], "@<mail>@d.e " * 30, texts[7]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    began = time.monotonic()
+    rows = edit_counts.count_after_edits(docs, tokenizer, "doc_id").orderBy("doc_id").collect()
+    assert time.monotonic() - began < 60
+    for r in rows:
+        before, after = (len(encode(t[r.doc_id] or "", add_special_tokens=False).ids) for t in (texts, edited))
+        assert (r.tokens_before, r.tokens_after) == (before, after)
