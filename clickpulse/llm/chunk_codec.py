@@ -51,11 +51,12 @@ class ChunkEncoder:
     """Token ids of texts as little-endian 32-bit bytes, remembered by chunk.
 
     Needs a tokenizer whose tokens never hold white space, see ``WordTokens``.
-    Chunks that weren't used among the last ``kept_bytes`` of new ones are forgotten.
+    Chunks that weren't used among the last ``kept_bytes`` of new ones are
+    forgotten, and so are single words beyond ``kept_words``.
     """
 
-    def __init__(self, tokenizer_json: str, kept_bytes: int = 16 << 20):
-        self.tokens, self.cuts, self.kept_bytes = WordTokens(tokenizer_json), ContentCuts(), kept_bytes
+    def __init__(self, tokenizer_json: str, kept_bytes: int = 8 << 20, kept_words: int = 250_000):
+        self.tokens, self.cuts, self.kept_bytes = WordTokens(tokenizer_json, kept_words), ContentCuts(), kept_bytes
         self.recent, self.older, self.held, self.encoded_bytes = {}, {}, 0, 0
 
     def _learn(self, chunks: list[bytes]) -> dict[bytes, tuple[bytes, bytes, bytes] | None]:
@@ -123,7 +124,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, *columns: Column | str, t
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(tokenizer_json)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, 1 << 20):
             ids = pa.array(encoder(batch.column(0).to_pylist()), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], ids], [*batch.schema.names[1:], "ids"])
 
@@ -142,7 +143,7 @@ def decode_texts(encoded: DataFrame, tokenizer_file: str, *columns: Column | str
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, 1 << 20):
             numbers = (np.frombuffer(value or b"", "<u4").tolist() for value in batch.column(0).to_pylist())
             texts = pa.array([tokenizer.decode(n, skip_special_tokens=False) for n in numbers], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], texts], [*batch.schema.names[1:], "decoded"])
