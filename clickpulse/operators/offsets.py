@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.sources.messages import MESSAGE_KEY, distinct_messages
@@ -29,6 +29,70 @@ def read_ranges(log: DataFrame) -> DataFrame:
     )
 
 
+def missing_ranges(log: DataFrame, block: int = 1_000_000) -> DataFrame:
+    """Stretches of offsets without a message, ``[from_offset, until_offset)``, per topic and partition.
+
+    Only gaps between the lowest and the highest offset count. Offsets are
+    compared with the one before within blocks of ``block`` offsets, so that
+    one large partition is spread over many tasks; gaps across the borders of
+    blocks come from each block's first and last offset.
+    """
+    places = log.select(*PARTITION_KEY, "offset", F.floor(F.col("offset") / block).alias("block"))
+    within = Window.partitionBy(*PARTITION_KEY, "block").orderBy("offset")
+    inner = places.select(*PARTITION_KEY, (F.lag("offset").over(within) + 1).alias("from_offset"), F.col("offset").alias("until_offset"))
+    ends = places.groupBy(*PARTITION_KEY, "block").agg(F.min("offset").alias("until_offset"), F.max("offset").alias("last"))
+    between = Window.partitionBy(*PARTITION_KEY).orderBy("block")
+    borders = ends.select(*PARTITION_KEY, (F.lag("last").over(between) + 1).alias("from_offset"), "until_offset")
+    return inner.where("from_offset < until_offset").unionByName(borders.where("from_offset < until_offset"))
+
+
+def commit_delays(log: DataFrame, commits: DataFrame, block: int = 1_000_000) -> DataFrame:
+    """Per group and partition of the log, how long messages waited for their commit.
+
+    A message's commit is the earliest of its group's commits, in time, whose
+    ``next_offset`` lies beyond it. Messages and commits are read in one pass
+    from high offsets to low ones, with the least commit time so far. The pass
+    runs in blocks of ``block`` offsets, each of which starts with the least
+    commit time of all blocks above, so a large partition is spread over many
+    tasks. Copies of messages lie side by side and count once.
+    """
+    groups = commits.select(F.collect_set("group_id").alias("groups")).scalar()
+    times = commits.where("committed_at is not null").select(
+        "group_id", *PARTITION_KEY, (F.col("next_offset") - 1).alias("offset"), F.unix_micros("committed_at").alias("committed")
+    )
+    in_block = F.floor(F.col("offset") / block).alias("block")
+    none = F.lit(None).cast("bigint")
+
+    blocks = (
+        log.select(*PARTITION_KEY, in_block).distinct().select(F.explode(groups).alias("group_id"), *PARTITION_KEY, "block", none.alias("committed"))
+    )
+    above = Window.partitionBy("group_id", *PARTITION_KEY).orderBy(F.col("block").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = (
+        blocks.unionByName(times.select("group_id", *PARTITION_KEY, in_block, "committed"))
+        .groupBy("group_id", *PARTITION_KEY, "block")
+        .agg(F.min("committed").alias("committed"))
+        .withColumn("committed", F.min("committed").over(above))
+        .where("committed is not null")
+        .select("*", ((F.col("block") + 1) * block).alias("offset"), none.alias("arrived"))
+    )
+    messages = log.select(
+        F.explode(groups).alias("group_id"), *PARTITION_KEY, "offset", in_block, none.alias("committed"), F.unix_micros("timestamp").alias("arrived")
+    )
+    rows = messages.unionByName(times.select("*", in_block, none.alias("arrived"))).unionByName(handed_on)
+    # commits have no arrival time and come before the message at the same place, which they cover
+    order = Window.partitionBy("group_id", *PARTITION_KEY, "block").orderBy(F.col("offset").desc(), F.col("arrived").asc_nulls_first())
+    copy = F.lag("arrived").over(order).isNotNull() & (F.lag("offset").over(order) == F.col("offset"))
+    least = F.min("committed").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    waited = rows.select("*", F.coalesce(copy, F.lit(False)).alias("copy"), (least - F.col("arrived")).alias("waited"))
+    delays = waited.where("arrived is not null and not copy").withColumn("delay", F.expr("(waited - pmod(waited, 1000)) div 1000"))
+    return delays.groupBy("group_id", *PARTITION_KEY).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count("delay").alias("committed"),
+        (F.sum("delay") / F.count("delay")).alias("mean_delay_ms"),
+        F.max("delay").alias("max_delay_ms"),
+    )
+
+
 def ledger_positions(commits: DataFrame) -> DataFrame:
     """Current saved position of each group per partition, from its commits."""
     return commits.groupBy("group_id", *PARTITION_KEY).agg(

@@ -18,6 +18,16 @@ def offset_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     return offsets.read_ranges(read_table(spark, base_dir, "click_log"))
 
 
+def missing_offset_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches of offsets missing from the log, to notice messages lost before they were read."""
+    return offsets.missing_ranges(read_table(spark, base_dir, "click_log"))
+
+
+def commit_delay_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each group takes from a message's arrival until its position is saved, per partition."""
+    return offsets.commit_delays(read_table(spark, base_dir, "click_log"), read_table(spark, base_dir, "offset_commits"))
+
+
 def offset_ledger_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current saved position of each group on each partition, from the commit history."""
     return offsets.ledger_positions(read_table(spark, base_dir, "offset_commits"))
@@ -77,6 +87,27 @@ SELECT topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS un
 FROM click_log GROUP BY 1, 2
 """
 
+MISSING_OFFSET_RANGES_SQL = """
+SELECT topic, "partition", before + 1 AS from_offset, "offset" AS until_offset
+FROM (SELECT topic, "partition", "offset", lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS before
+      FROM click_log)
+WHERE "offset" > before + 1
+"""
+
+COMMIT_DELAYS_SQL = """
+WITH messages AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM click_log),
+     waits AS (
+       SELECT g.group_id, m.topic, m."partition", m."offset",
+              floor((epoch_us(min(c.committed_at)) - epoch_us(any_value(m."timestamp"))) / 1000.0)::BIGINT AS delay
+       FROM messages m CROSS JOIN (SELECT DISTINCT group_id FROM offset_commits) g
+       LEFT JOIN offset_commits c
+         ON c.group_id = g.group_id AND c.topic = m.topic AND c."partition" = m."partition" AND c.next_offset > m."offset"
+       GROUP BY ALL)
+SELECT group_id, topic, "partition", count(*) AS messages, count(delay) AS committed,
+       sum(delay)::DOUBLE / nullif(count(delay), 0) AS mean_delay_ms, max(delay) AS max_delay_ms
+FROM waits GROUP BY ALL
+"""
+
 OFFSET_LEDGER_POSITIONS_SQL = """
 SELECT group_id, topic, "partition", max(next_offset) AS next_offset,
        max(committed_at) AS last_committed_at, count(DISTINCT commit_id) AS commits
