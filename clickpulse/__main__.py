@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.plans import clicks, numbers, offsets, synthetic, words
+from clickpulse.plans import clicks, numbers, offsets, reviews, synthetic, words
 from clickpulse.streaming import click_jobs, word_jobs
 
 RUNNABLE: dict[str, Callable[..., DataFrame]] = {
@@ -44,6 +44,12 @@ RUNNABLE: dict[str, Callable[..., DataFrame]] = {
     "late_click_report": clicks.late_click_report,
     "ad_click_users": clicks.ad_click_users,
     "ad_reach_over_days": clicks.ad_reach_over_days,
+    "daily_restatement_job": clicks.daily_restatement_job,
+    "repeat_click_filter_job": reviews.repeat_click_filter_job,
+    "city_conform_job": reviews.city_conform_job,
+    "ad_burst_alert_job": reviews.ad_burst_alert_job,
+    "ad_audience_overlap_job": reviews.ad_audience_overlap_job,
+    "ranking_store_repair_job": reviews.ranking_store_repair_job,
     # text lines
     "line_tokens": words.line_tokens,
     "batch_word_counts": words.batch_word_counts,
@@ -58,6 +64,8 @@ RUNNABLE: dict[str, Callable[..., DataFrame]] = {
     "mergeable_sum": numbers.mergeable_sum,
     "observed_side_sum": numbers.observed_side_sum,
     "offset_ranges": offsets.offset_ranges,
+    "missing_offset_ranges": offsets.missing_offset_ranges,
+    "commit_delay_job": offsets.commit_delay_job,
     "offset_ledger_positions": offsets.offset_ledger_positions,
     "resume_positions": offsets.resume_positions,
     "consumer_lag": offsets.consumer_lag,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.joins import matching
 from clickpulse.functions.text import json_name
+from clickpulse.functions.time import day_label
 from clickpulse.operators.clicks import with_day
 
 STORE_PREFIX = "top_ads:"
@@ -90,6 +91,34 @@ def top_ads(counts: DataFrame, n: int = 3, by: tuple[str, ...] = ("day", "area")
     return rank_ads(counts, by).where(F.col("rnk") <= n)
 
 
+def restated_ranks(clicks: DataFrame, n: int = 3, tz: str = "UTC") -> DataFrame:
+    """Top ads per day and area as known at the day's end, next to those known now.
+
+    ``clicks`` have their message's ``arrival_ms``. One aggregate counts the
+    clicks that arrived before the day ended in ``tz`` and all of them. Ads
+    among the first ``n`` in either ranking are kept with both ranks; an ad
+    without clicks at the day's end has no rank there.
+    """
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    on_time = day_label("arrival_ms", tz) <= F.col("day")
+    counts = (
+        with_day(clicks.select("ts_ms", "area", "ad_id", "arrival_ms"), tz)
+        .where("day is not null")
+        .groupBy("day", "area", "ad_id")
+        .agg(F.count_if(on_time).alias("closing_clicks"), F.count(F.lit(1)).alias("final_clicks"))
+    )
+
+    def rank(measure: str) -> Column:
+        order = Window.partitionBy("day", "area").orderBy(F.col(measure).desc(), F.col("ad_id").asc())
+        return F.when(F.col(measure) > 0, F.row_number().over(order).cast("bigint"))
+
+    ranked = counts.withColumns({"closing_rnk": rank("closing_clicks"), "final_rnk": rank("final_clicks")})
+    return ranked.where((F.col("closing_rnk") <= n) | (F.col("final_rnk") <= n)).select(
+        "day", "area", "ad_id", "closing_clicks", "closing_rnk", "final_clicks", "final_rnk"
+    )
+
+
 def first_areas(ranked: DataFrame, n: int = 3) -> DataFrame:
     """For each day, the whole ranking of its first ``n`` areas by name.
 

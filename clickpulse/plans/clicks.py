@@ -149,6 +149,11 @@ def ad_reach_over_days(spark: SparkSession, base_dir: str, tz: str = "UTC") -> D
     return ranking.reach_over_days(ranking.daily_reach_sketches(clicks_df, tz))
 
 
+def daily_restatement_job(spark: SparkSession, base_dir: str, n: int = 3, tz: str = "UTC") -> DataFrame:
+    """Top ads per day and area as known at the day's end and as known now, to see which rankings need correcting."""
+    return ranking.restated_ranks(_clicks_with_arrival(spark, base_dir), n, tz)
+
+
 def batch_click_increments(
     spark: SparkSession, base_dir: str, tz: str = "UTC", batch_ms: int = 5000
 ) -> DataFrame:
@@ -294,3 +299,16 @@ AD_CLICK_USERS_SQL = f"""
 SELECT left(minute, 10) AS day, area, ad_id, count(DISTINCT user_id) AS users, count(*) AS clicks
 FROM ({ACCEPTED_CLICKS_SQL}) GROUP BY 1, 2, 3
 """
+
+DAILY_RESTATEMENTS_SQL = f"""
+WITH counts AS (
+  SELECT strftime(make_timestamp(ts_ms * 1000), '%Y-%m-%d') AS day, area, ad_id,
+         count(*) FILTER (broker_ts < date_trunc('day', make_timestamp(ts_ms * 1000)) + INTERVAL 1 DAY) AS closing_clicks,
+         count(*) AS final_clicks
+  FROM ({ACCEPTED_CLICKS_SQL}) WHERE ts_ms BETWEEN -62135596800000 AND 253402300799999
+  GROUP BY 1, 2, 3)
+SELECT day, area, ad_id, closing_clicks,
+       CASE WHEN closing_clicks > 0 THEN row_number() OVER (PARTITION BY day, area ORDER BY closing_clicks DESC, ad_id) END AS closing_rnk,
+       final_clicks, row_number() OVER (PARTITION BY day, area ORDER BY final_clicks DESC, ad_id) AS final_rnk
+FROM counts QUALIFY closing_rnk <= 3 OR final_rnk <= 3
+"""
