@@ -48,6 +48,7 @@ RUNNABLE: dict[str, Callable[..., DataFrame]] = {
     "repeat_click_filter_job": reviews.repeat_click_filter_job,
     "city_conform_job": reviews.city_conform_job,
     "ad_burst_alert_job": reviews.ad_burst_alert_job,
+    "click_update_compaction_job": reviews.click_update_compaction_job,
     "ad_audience_overlap_job": reviews.ad_audience_overlap_job,
     "ranking_store_repair_job": reviews.ranking_store_repair_job,
     # text lines

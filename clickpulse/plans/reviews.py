@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from clickpulse.config import new_run_dir, saved_table
 from clickpulse.operators import audience, cities, repeats, store_repair, trends
 from clickpulse.operators.clicks import CLICK_COLUMNS, parse_clicks
-from clickpulse.plans.clicks import ACCEPTED_CLICKS_SQL, accepted_clicks
+from clickpulse.plans.clicks import ACCEPTED_CLICKS_SQL, BATCH_CLICK_INCREMENTS_SQL, accepted_clicks, batch_click_increments
 from clickpulse.sources.messages import MESSAGE_KEY
 from clickpulse.sources.tables import read_table
 from clickpulse.streaming.sinks import VersionedStore
+from clickpulse.streaming.update_store import UpdateStore
 
 TYPED_CLICK = [*MESSAGE_KEY, *CLICK_COLUMNS]
 
@@ -46,6 +47,16 @@ def ad_burst_alert_job(spark: SparkSession, base_dir: str, factor: float = 5, mi
     return slots
 
 
+def click_update_compaction_job(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Click updates of all batches, merged by hour and day as they age, so that totals don't read every update ever made."""
+    increments = batch_click_increments(spark, base_dir)
+    start = F.col("batch_start_ms")
+    store = UpdateStore(spark, root or new_run_dir(spark, "click_updates"), ["day", "area", "ad_id"])
+    store.add(increments.select(start.alias("block_start_ms"), (start + 5000).alias("block_end_ms"), "day", "area", "ad_id", "clicks"))
+    store.compact()
+    return store.read()
+
+
 def ad_audience_overlap_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of ads that reach the same users, with the size of both audiences and of what they share."""
     clicks = parse_clicks(read_table(spark, base_dir, "click_log"), ["user_id", "ad_id"], dedup=False)
@@ -111,3 +122,13 @@ SELECT ad_a, ad_b, shared_users, a.users AS users_a, b.users AS users_b,
        shared_users / (a.users + b.users - shared_users) AS overlap
 FROM pairs JOIN sizes a ON a.ad_id = ad_a JOIN sizes b ON b.ad_id = ad_b
 """
+
+COMPACTED_UPDATES_SQL = f"""
+WITH updates AS ({BATCH_CLICK_INCREMENTS_SQL}), newest AS (SELECT max(batch_start_ms) AS last_start FROM updates),
+     sized AS (SELECT u.*, CASE WHEN batch_start_ms // 86400000 < last_start // 86400000 THEN 86400000
+                                WHEN batch_start_ms // 3600000 < last_start // 3600000 THEN 3600000 ELSE 5000 END AS size
+               FROM updates u, newest)
+SELECT batch_start_ms // size * size AS block_start_ms, batch_start_ms // size * size + size AS block_end_ms,
+       day, area, ad_id, sum(clicks)::BIGINT AS clicks
+FROM sized GROUP BY ALL
+"""

@@ -3,6 +3,12 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime, timezone
+
+
+def _text(value) -> str:
+    """A time as its instant in UTC: rows hold the worker's local time, which readers elsewhere don't know."""
+    return value.astimezone(timezone.utc).isoformat() if isinstance(value, datetime) else str(value)
 
 
 class JsonLinesWriter:
@@ -32,7 +38,7 @@ class JsonLinesWriter:
         return True
 
     def process(self, row) -> None:
-        line = json.dumps(row.asDict(), default=str, ensure_ascii=False) + "\n"
+        line = json.dumps(row.asDict(), default=_text, ensure_ascii=False) + "\n"
         self._out.write(line.encode("utf-8"))
 
     def close(self, error) -> None:

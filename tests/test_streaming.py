@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from clickpulse.operators import ranking, words
 from clickpulse.sources import custom
 from clickpulse.sources.tables import CLICK_LOG, WORD_LINES, stream_files
-from clickpulse.streaming import click_jobs, replay, state
+from clickpulse.streaming import click_jobs, replay, state, word_jobs
 from clickpulse.streaming.runs import JobPaths, create_marker, run_available
 from clickpulse.streaming.sinks import DaySnapshots, EpochLog, VersionedStore, sum_by_key
 from clickpulse.streaming.word_jobs import land_slice, run_batch_counts, run_running_counts
@@ -388,6 +388,18 @@ def test_per_row_sink_stores_every_row_once(spark, tmp_path):
     assert rows(stored, "entry_id", "batch_id", "value") == rows(numbers, "entry_id", "batch_id", "value")
 
 
+def test_per_row_sink_keeps_instants_in_any_session_zone(spark, data_root):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    base = f"{data_root}/sf0.001"
+    instants = [F.unix_micros("enqueued_at").alias("at"), "entry_id"]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        stored = rows(word_jobs.per_row_sink(spark, base).select(*instants))
+        assert stored == rows(spark.read.parquet(f"{base}/queued_numbers.parquet").select(*instants))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_watermarked_days_do_not_depend_on_the_session_zone(spark, tmp_path):
     landing = str(tmp_path / "log")
     spark.createDataFrame(
