@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.llm.common import stored
+from clickpulse.llm.common import small_batches, stored
 
 #: Lower-cases A-Z and turns ASCII punctuation into spaces.
 PLAIN = bytes.maketrans(
@@ -30,12 +30,11 @@ PLAIN = bytes.maketrans(
     (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
 )
 LEXICONS = 12
-#: A curse masked with asterisks, a shouted run, an insult aimed at "you", a threat.
-PATTERNS = tuple(
-    re.compile(p)
-    for p in (r"\b[A-Za-z]\*{2,}", r"(?:\b[A-Z]{4,}\b[ ,]*){3,}!", r"\b[Yy]ou (?:are )?(?:an? )?(?:idiot|moron|loser|fool)", r"\b(?:kill|hurt) you\b")
-)
-VOTERS = LEXICONS + len(PATTERNS)
+#: A curse masked with asterisks, an insult aimed at "you", a threat.
+PATTERNS = tuple(re.compile(p) for p in (r"\b[A-Za-z]\*{2,}", r"\b[Yy]ou (?:are )?(?:an? )?(?:idiot|moron|loser|fool)", r"\b(?:kill|hurt) you\b"))
+#: Three shouted words before an exclamation mark, read backwards from the mark, so that long texts are read once.
+SHOUTED = re.compile(r"!(?:[ ,]*+\b[A-Z]{4,}+\b){3}")
+VOTERS = LEXICONS + len(PATTERNS) + 1
 
 
 def terms(text: str | None) -> set[bytes]:
@@ -49,16 +48,17 @@ def terms(text: str | None) -> set[bytes]:
 
 
 def face(text: str | None) -> int:
-    """The smallest hash of three words in a row; near copies of a text mostly share it."""
+    """The smallest hash of three words in a row, or of all if there are fewer; near copies of a text mostly share it."""
     words = text.encode("utf-8", "replace").split() if text else []
-    return min((xxhash.xxh3_64_intdigest(b" ".join(three)) >> 1 for three in zip(words, words[1:], words[2:])), default=0)
+    parts = zip(words, words[1:], words[2:]) if len(words) > 2 else [words]
+    return min(xxhash.xxh3_64_intdigest(b" ".join(part)) >> 1 for part in parts)
 
 
 def listed_terms(texts: DataFrame) -> DataFrame:
     """``terms`` (array of binary) and ``face`` in place of the first column, a text; the second stays."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = pa.array([sorted(terms(value.as_py())) for value in batch.column(0)], pa.list_(pa.binary()))
             faces = pa.array([face(value.as_py()) for value in batch.column(0)], pa.int64())
             yield pa.RecordBatch.from_arrays([found, faces, batch.column(1)], ["terms", "face", batch.schema.names[1]])
@@ -118,7 +118,7 @@ def fit_linear(rows: np.ndarray, columns: np.ndarray, target: np.ndarray, width:
     return weights, bias
 
 
-def toxic_terms(docs: DataFrame, labels: DataFrame, most: int = 240) -> list[bytes]:
+def toxic_terms(docs: DataFrame, labels: DataFrame) -> list[bytes]:
     """Words and stems that mark toxic documents, the surest first.
 
     ``labels`` has ``doc_id, toxic``. A term counts once per set of near copies.
@@ -126,7 +126,7 @@ def toxic_terms(docs: DataFrame, labels: DataFrame, most: int = 240) -> list[byt
     chance would bring forth among this many terms. Of a stem and its words only
     the surest stays.
     """
-    texts = listed_terms(docs.join(labels, "doc_id").select("text", "toxic")).dropDuplicates(["face"])
+    texts = listed_terms(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")).dropDuplicates(["face", "toxic"])
     texts = stored(texts, "toxic-texts")
     bad_texts, all_texts = texts.agg(F.sum("toxic"), F.count("*")).first()
     if not bad_texts or bad_texts == all_texts:
@@ -139,13 +139,16 @@ def toxic_terms(docs: DataFrame, labels: DataFrame, most: int = 240) -> list[byt
     of_good = F.when(F.col("good") > 0, F.col("good") * F.log((1 - share) / (1 - usual))).otherwise(0.0)
     evidence = F.when(F.col("bad") > 0, F.col("bad") * F.log(share / usual)).otherwise(0.0) + of_good
     least = math.log(20 * (counts.count() + 1))
-    marked = counts.where((lift >= 10) & (evidence >= least)).orderBy(evidence.desc(), F.length("term"), "term").limit(most)
-    chosen: list[bytes] = []
-    for row in marked.collect():
+    marked = counts.where((lift >= 10) & (evidence >= least)).orderBy(evidence.desc(), F.length("term"), "term")
+    chosen: dict[bytes, None] = {}
+    longer: set[bytes] = set()  # all beginnings of chosen terms
+    for row in marked.collect():  # few of the words in the labelled sample pass
         term = bytes(row["term"])
-        if not any(term.startswith(c) or c.startswith(term) for c in chosen):
-            chosen.append(term)
-    return chosen
+        beginnings = {term[:k] for k in range(1, len(term) + 1)}
+        if term not in longer and not beginnings & chosen.keys():
+            chosen[term] = None
+            longer |= beginnings
+    return list(chosen)
 
 
 def cast_votes(docs: DataFrame, lexicon: list[bytes], *columns: Column | str) -> DataFrame:
@@ -160,8 +163,9 @@ def cast_votes(docs: DataFrame, lexicon: list[bytes], *columns: Column | str) ->
                 text, mask = value.as_py() or "", 0
                 for word in terms(text) & bits.keys():
                     mask |= bits[word]
-                for k, pattern in enumerate(PATTERNS):
-                    if pattern.search(text):
+                seen = [pattern.search(text) for pattern in PATTERNS] + ["!" in text and SHOUTED.search(text[::-1])]
+                for k, match in enumerate(seen):
+                    if match:
                         mask |= 1 << (LEXICONS + k)
                 masks.append(mask)
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(masks, pa.int32())], [*batch.schema.names[1:], "mask"])
@@ -214,16 +218,29 @@ def train_toxicity(
     return {spelled[int(k)].as_py(): float(w) for k, w in zip(np.flatnonzero(often), weights, strict=True) if w}, float(bias)
 
 
+def _scores(texts: pa.Array, model: tuple[dict[bytes, float], float]) -> pa.Array:
+    weights, bias = model
+    odds = [bias + math.fsum(weights[w] for w in terms(value.as_py()) & weights.keys()) for value in texts]
+    return pa.array(1 / (1 + np.exp(-np.clip(np.array(odds, float), -30, 30))))
+
+
 def score_toxicity(docs: DataFrame, model: tuple[dict[bytes, float], float], *columns: Column | str) -> DataFrame:
     """``columns`` and each whole text's ``score`` from 0 to 1; a null text is an empty one."""
-    weights, bias = model
     kept = docs.select("text", *columns)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            odds = [bias + math.fsum(weights[w] for w in terms(value.as_py()) & weights.keys()) for value in batch.column(0)]
-            scores = pa.array(1 / (1 + np.exp(-np.clip(np.array(odds, float), -30, 30))))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], scores], [*batch.schema.names[1:], "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], _scores(batch.column(0), model)], [*batch.schema.names[1:], "score"])
 
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields[1:]] + ["score double"])
     return kept.mapInArrow(score, schema)
+
+
+def without_toxic(docs: DataFrame, model: tuple[dict[bytes, float], float], limit: float = 0.5) -> DataFrame:
+    """The rows whose text scores below ``limit``, with all their columns; each text is sent to Python once."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pc.less(_scores(batch.column("text"), model), limit))
+
+    return docs.mapInArrow(keep, docs.schema)

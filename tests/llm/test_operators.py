@@ -181,6 +181,24 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.score_toxicity(docs, empty, "doc_id").count() == 401
 
 
+def test_toxic_rows_leave_with_odd_columns_and_long_texts(spark):
+    """The marking words are made up."""
+    rows = [(k, made_up(k, 30) + (" grobble snarkle" if k % 3 == 0 else ""), "x", 0.5) for k in range(200)]
+    rows += [(900, "ABCDE " * 170_000, "x", None), (901, None, None, None), (902, "grobble", "x", None), (903, "fine", "x", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic string, score double")
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(200)] + [(902, 1), (903, 0)], "doc_id long, toxic int")
+    began = time.monotonic()
+    kept = toxicity.without_toxic(docs, toxicity.train_toxicity(docs, labels, F.lit(False)))
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {k for k in range(200) if k % 3} | {900, 901, 903}
+    assert time.monotonic() - began < 60
+
+
+def test_shouting_is_read_backwards():
+    for text, shouted in [("WAIT, STOP THIS NOW HERE!", False), ("STOP THIS, HERE !", True), ("STOP THIS HERE.", False), ("xSTOP THIS HERE!", False), ("ok STOP THIS HERE! fine", True)]:
+        assert bool(toxicity.SHOUTED.search(text[::-1])) == shouted, text
+
+
 def test_language_model_is_a_distribution_and_learns():
     random_ = np.random.default_rng(0)
     stream = np.tile([1, 2, 3, 0], 3000)
