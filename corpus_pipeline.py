@@ -17,8 +17,7 @@ from clickpulse.llm.queries import read_table, word_tokenizer
 def reject_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Leave out documents that score as toxic; learns from the stored labels."""
     model = toxicity.train_toxicity(docs, read_table(spark, base_dir, "labels"), F.lit(False))
-    scored = toxicity.score_toxicity(docs, model, F.struct("*").alias("row"))
-    return scored.where("score < 0.5").select("row.*")
+    return toxicity.without_toxic(docs, model)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
