@@ -111,8 +111,8 @@ def resume_positions(partitions: DataFrame, commits: DataFrame, group: str | Non
 
     The result is, by definition, one row per group and partition: the
     product of the group list and the partition catalogue, both catalogue
-    sized. The group list is broadcast after a size check; the saved
-    positions are then attached with an equi-join.
+    sized. The saved positions are then attached with an equi-join. Spark
+    broadcasts what lies below its own size threshold.
     """
     catalogue = partitions.select(*PARTITION_KEY).distinct()
     saved = _saved_positions(commits if group is None else commits.where(F.col("group_id") == group))
@@ -150,8 +150,8 @@ def consumer_lag(positions: DataFrame, log: DataFrame) -> DataFrame:
 def read_from(log: DataFrame, starts: DataFrame) -> DataFrame:
     """Distinct messages at or after their partition's ``start_offset``.
 
-    ``starts`` has one row per partition (catalogue sized) and is broadcast
-    after a size check; a partition missing from it starts at 0.
+    ``starts`` has one row per partition (catalogue sized), which Spark
+    broadcasts below its own size threshold; a partition missing from it starts at 0.
     """
     bounds = starts.select(*PARTITION_KEY, "start_offset")
     joined = log.join(bounds, PARTITION_KEY, "left")
