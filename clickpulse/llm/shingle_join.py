@@ -17,7 +17,9 @@ Candidates are verified on whole sets. Within an inverted list all sets are
 first compared with one central set, not with each other. Only lists that still
 hold sets of different components go on, and there whole groups around a
 central set are ruled out by the triangle inequality, which Jaccard distance
-obeys. No link is lost: what can't be ruled out is compared.
+obeys. A key also tells how many shingles a set can share from there on; pairs
+with too little room left for a link are never put out. No link is lost: what
+can't be ruled out is compared.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.llm.common import WordHashes, distinct, scattered, stored
@@ -129,17 +131,22 @@ def sketch(shingles: np.ndarray) -> bytes:
     return np.minimum(np.bincount((shingles & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS), 255).astype(np.uint8).tobytes()
 
 
-def signature(shingles: np.ndarray, counts: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of a set and whether each is common; ``counts`` are those of the shingles."""
+def signature(shingles: np.ndarray, counts: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of a set, whether each is common, and its room; ``counts`` are those of the shingles.
+
+    The room of a key is the most that the set can share with another one if
+    they share no rarer shingles than those of the key.
+    """
     size = len(shingles)
     if 100 * size < SIMILAR * (size + 1):  # links with equal sets only
-        return shingles[:0], counts[:0] > 0
+        return shingles[:0], counts[:0] > 0, counts[:0]
     spare = size - shared_at_least(size)
     order = np.lexsort((shingles, counts))
-    keys, common = [], []
+    keys, common, room = [], [], []
     if size < boundary:
         first = order[: spare + 2]
         one, two = np.triu_indices(len(first), 1)
+        room.append(size - two + 1)
         one, two = first[one], first[two]
         low, high = np.minimum(shingles[one], shingles[two]), np.maximum(shingles[one], shingles[two])
         keys.append(scattered(low * FACTOR + high))
@@ -148,12 +155,19 @@ def signature(shingles: np.ndarray, counts: np.ndarray, boundary: int) -> tuple[
         first = order[: spare + 1]
         keys.append(shingles[first])
         common.append(counts[first] > 0)
-    return np.concatenate(keys), np.concatenate(common)
+        room.append(size - np.arange(len(first)))
+    return np.concatenate(keys), np.concatenate(common), np.concatenate(room)
+
+
+def room_for_link(one: str, two: str) -> Column:
+    """Whether sets with this ``room`` and size ``n`` can share enough; the names end in ``one`` and ``two``."""
+    return (100 + SIMILAR) * F.least(f"room{one}", f"room{two}") >= SIMILAR * (F.col(f"n{one}") + F.col(f"n{two}"))
 
 
-def shingle_profiles(docs: DataFrame, most_common: int = 50_000) -> DataFrame:
+def shingle_profiles(docs: DataFrame, most_common: int = 1_000_000) -> DataFrame:
     """``row_key, doc_id, n_shingles, set_id, sketch, keys, common_keys`` for every document.
 
+    The up to ``most_common`` commonest shingles are counted, 16 bytes each in every task.
     Documents with equal sets share a ``set_id``. The sketch and keys of a set
     are put out once per task, however many copies there are.
     """
@@ -165,29 +179,35 @@ def shingle_profiles(docs: DataFrame, most_common: int = 50_000) -> DataFrame:
         hashed, seen = WordHashes(), set()
         common, counts = shared.value
         for batch in batches:
-            sizes, ids, sketches, light, heavy = [], [], [], [], []
+            sizes, ids, sketches, light, heavy, light_room, heavy_room = ([] for _ in range(7))
             for value in batch.column(2):
                 shingles = shingle_set(value.as_py(), hashed)
                 own = xxhash.xxh3_64_intdigest(shingles.tobytes()) >> 1 if len(shingles) else None
-                keys = is_common = None
+                keys = is_common = room = None
                 if own is not None and own not in seen:
                     seen.add(own)
                     at = np.searchsorted(common, shingles)
                     at[at == len(common)] = 0
                     known = np.where(common[at] == shingles, counts[at], 0) if len(common) else np.zeros(len(shingles), np.int64)
-                    keys, is_common = signature(shingles, known, boundary)
+                    keys, is_common, room = signature(shingles, known, boundary)
                 sizes.append(len(shingles))
                 sketches.append(None if keys is None else sketch(shingles))
                 ids.append(own)
-                light.append(None if keys is None else keys[~is_common].view(np.int64))
-                heavy.append(None if keys is None else keys[is_common].view(np.int64))
-            longs = pa.list_(pa.int64())
+                for part, of, rooms in ((~is_common, light, light_room), (is_common, heavy, heavy_room)) if keys is not None else ():
+                    of.append(keys[part].view(np.int64))
+                    rooms.append(room[part])
+                if keys is None:
+                    for of in (light, heavy, light_room, heavy_room):
+                        of.append(None)
+            longs, ints = pa.list_(pa.int64()), pa.list_(pa.int32())
             arrays = [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(sketches, pa.binary()), pa.array(light, longs), pa.array(heavy, longs)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *arrays], ["row_key", "doc_id", "n_shingles", "set_id", "sketch", "keys", "common_keys"])
+            arrays += [pa.array(light_room, ints), pa.array(heavy_room, ints)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *arrays], names)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    names = ["row_key", "doc_id", "n_shingles", "set_id", "sketch", "keys", "common_keys", "room", "common_room"]
+    kinds = ["long", docs.schema["doc_id"].dataType.simpleString(), "long", "long", "binary", *["array<long>"] * 2, *["array<int>"] * 2]
     return docs.select(row_key().alias("row_key"), "doc_id", "text").mapInArrow(
-        profile, f"row_key long, doc_id {kind}, n_shingles long, set_id long, sketch binary, keys array<long>, common_keys array<long>"
+        profile, ", ".join(f"{name} {kind}" for name, kind in zip(names, kinds))
     )
 
 
@@ -197,14 +217,19 @@ def row_key():
 
 
 def _lists(profiles: DataFrame) -> DataFrame:
-    """``key, id``: the inverted lists that hold more than one set."""
-    light = profiles.select(F.explode("keys").alias("key"), F.col("set_id").alias("id"))
+    """``key, id, n, room``: the inverted lists that hold more than one set of size ``n``."""
+
+    def entries(keys: str, room: str) -> DataFrame:
+        size = F.col("n_shingles").cast("int").alias("n")
+        rows = profiles.select(F.explode(F.arrays_zip(F.col(keys).alias("key"), F.col(room).alias("room"))).alias("of"), F.col("set_id").alias("id"), size)
+        return rows.select("of.key", "id", "n", "of.room")
+
     one_list = Window.partitionBy("key")
-    light = light.withColumns({"low": F.min("id").over(one_list), "high": F.max("id").over(one_list)})
+    light = entries("keys", "room").withColumns({"low": F.min("id").over(one_list), "high": F.max("id").over(one_list)})
     # a common key may be in a large share of all documents: summed up before the shuffle, then joined
-    heavy = profiles.select(F.explode("common_keys").alias("key"), F.col("set_id").alias("id")).distinct()
+    heavy = entries("common_keys", "common_room").distinct()
     several = heavy.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    return light.where("low < high").select("key", "id").distinct().union(heavy.join(several, "key").select("key", "id"))
+    return light.where("low < high").select("key", "id", "n", "room").distinct().union(heavy.join(several, "key").select("key", "id", "n", "room"))
 
 
 def _plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -260,8 +285,10 @@ def set_links(docs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Links ``a, b`` between different sets, enough to join all that belong together."""
     lists = stored(_lists(profiles), "shingle-lists")
     # the set with most shared keys is the likeliest original of its copies
-    weights = stored(lists.groupBy("id").agg(F.count("*").alias("weight")), "shingle-weights")
-    centre = lists.join(weights, "id").groupBy("key").agg(F.max(F.struct("weight", "id"))["id"].alias("b"))
+    weights = lists.groupBy("id").agg(F.count("*").alias("weight"), F.max("n").alias("n"), F.max("room").alias("room"))
+    weights = stored(weights, "shingle-weights")
+    centre = lists.join(weights.select("id", "weight"), "id").groupBy("key").agg(F.max(F.struct("weight", "id", "n", "room")).alias("first"))
+    centre = centre.select("key", F.col("first.id").alias("b"), F.col("first.n").alias("n_b"), F.col("first.room").alias("room_b"))
     known = profiles.where("sketch is not null").groupBy(F.col("set_id").alias("id")).agg(
         F.min(F.struct("row_key", "n_shingles", "sketch")).alias("first")
     )
@@ -274,42 +301,50 @@ def set_links(docs: DataFrame, profiles: DataFrame) -> DataFrame:
         wanted = stored(known.join(ids, "id", "left_semi").select("row_key"), "shingle-rows")
         return stored(_compared(pairs, stored(_sets(docs, wanted), "shingle-sets")), "shingle-pairs")
 
-    star = lists.join(centre, "key").where("id != b").select(F.col("id").alias("a"), "b", F.lit(0.0).alias("reach")).distinct()
+    star = lists.join(centre, "key").where((F.col("id") != F.col("b")) & room_for_link("", "_b")).select(F.col("id").alias("a"), "b", F.lit(0.0).alias("reach")).distinct()
     star = compared(star)
     linked = star.where("linked").select("a", "b")
     roots = connected_components(linked)
 
     # each set belongs to the group around the nearest set it is linked with
     near = star.where("linked").groupBy("a").agg(F.min(F.struct("distance", "b")).alias("near"))
-    groups = weights.select("id").join(near, F.col("id") == F.col("a"), "left").join(roots, "id", "left")
+    groups = weights.join(near, F.col("id") == F.col("a"), "left").join(roots, "id", "left")
     groups = stored(
         groups.select(
             "id",
             F.coalesce("near.b", "id").alias("centre"),
             F.coalesce("near.distance", F.lit(0.0)).alias("radius"),
             F.coalesce("root", "id").alias("root"),
+            "n",
+            "room",
         ),
         "shingle-groups",
     )
-    heads = lists.join(groups, "id").groupBy("key", "centre").agg(F.max("radius").alias("radius"), F.min("root").alias("root"))
+    heads = lists.join(groups.drop("n", "room"), "id").groupBy("key", "centre").agg(
+        F.max("radius").alias("radius"), F.min("root").alias("root"), F.min("n").alias("n"), F.max("room").alias("room")
+    )
     several = heads.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
     heads = stored(heads.join(several, "key"), "shingle-heads")
-    other = heads.select("key", *[F.col(c).alias(f"{c}_b") for c in ("centre", "radius", "root")])
+    other = heads.select("key", *[F.col(c).alias(f"{c}_b") for c in ("centre", "radius", "root", "n", "room")])
     pairs = (
         heads.join(other, "key")
-        .where("centre < centre_b and root != root_b")
+        .where(F.expr("centre < centre_b and root != root_b") & room_for_link("", "_b"))
         .groupBy(F.col("centre").alias("a"), F.col("centre_b").alias("b"))
         .agg(F.max(F.col("radius") + F.col("radius_b")).alias("reach"))
     )
     across = compared(pairs)
-    open_pairs = across.where((~F.col("linked")) & (F.col("reach") > 0))
-    member = lambda side: groups.select(F.col("centre").alias(side), F.col("id").alias(f"id_{side}"), F.col("radius").alias(f"radius_{side}"))
+    links = stored(linked.union(across.where("linked").select("a", "b")), "shingle-links")
+    # groups that a link between others has joined need no comparison of their members
+    roots = connected_components(links)
+    root = lambda side: roots.select(F.col("id").alias(side), F.col("root").alias(f"root_{side}"))
+    open_pairs = across.where((~F.col("linked")) & (F.col("reach") > 0)).join(root("a"), "a", "left").join(root("b"), "b", "left")
+    open_pairs = stored(open_pairs.where("coalesce(root_a, a) != coalesce(root_b, b)").select("a", "b", "distance"), "shingle-pairs")
+    member = lambda side: groups.select(F.col("centre").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("id", "radius", "n", "room")])
     members = (
         open_pairs.join(member("a"), "a").join(member("b"), "b")
-        .where(F.col("distance") <= LIMIT + F.col("radius_a") + F.col("radius_b"))
+        .where((F.col("distance") <= LIMIT + F.col("radius_a") + F.col("radius_b")) & room_for_link("_a", "_b"))
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), F.lit(0.0).alias("reach"))
     )
-    links = linked.union(across.where("linked").select("a", "b"))
     return links if open_pairs.isEmpty() else links.union(compared(members).where("linked").select("a", "b"))
 
 
