@@ -63,6 +63,18 @@ def test_marker_stop_then_catch_up(spark, tmp_path):
     assert rows(got) == [(0, "a", 2), (0, "b", 1), (1, "b", 1), (1, "c", 1), (2, "a", 1)]
 
 
+def test_landed_text_files_are_counted_batch_by_batch(spark, tmp_path):
+    # made-up lines; one holds a carriage return, which does not end it
+    lines = line_rows(spark, [*BATCHES, (4, 2, "x\ry a"), (5, 2, ""), (6, 11, "é")]).coalesce(1)
+    lines.write.parquet(str(tmp_path / "word_lines.parquet"))
+    root = str(tmp_path / "job")
+    expected = [(0, "a", 2), (0, "b", 1), (1, "b", 1), (1, "c", 1), (2, "", 1), (2, "a", 2), (2, "x\ry", 1), (11, "é", 1)]
+    assert rows(words.word_counts(lines, ["batch_id"])) == expected
+    for _ in range(2):  # the second run finds nothing new and counts nothing twice
+        got = word_jobs.file_word_count_job(spark, str(tmp_path), root)
+        assert rows(got) == expected
+
+
 def test_custom_state_totals(spark, tmp_path):
     paths = JobPaths(str(tmp_path))
     landing = paths.landing("lines")
