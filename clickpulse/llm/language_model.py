@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.llm.common import WordHashes, stored
 
-CLASSES, CLASS_SIZE, STATE = 64, 128, 48
-MODELLED = CLASSES * CLASS_SIZE
+CLASSES, STATE, MODELLED = 32, 48, 8192
 #: Stands for the end mark among the words' hashes, which are never negative.
 END = -1
 
@@ -66,19 +65,49 @@ def count_words(docs: DataFrame, block: int = 4_000_000) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def commonest(counts: DataFrame, most: int) -> DataFrame:
+    """The end mark and up to ``most`` of the commonest words; words of about the same count are in or out together."""
+    size = F.floor(F.log2("count") * 16)
+    total, least = 0, None
+    for row in sorted(counts.groupBy(size.alias("size")).agg(F.count("*").alias("words")).collect(), reverse=True):
+        total += row["words"]
+        if total > most:
+            break
+        least = row["size"]
+    return counts.where((F.col("word") == END) | (size >= F.lit(least)))
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
+def _mean_squares(slope: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", slope, slope)[:, None] / np.float32(slope.shape[1])
+
+
+def _choice(weights: np.ndarray, bias: np.ndarray, shown: np.ndarray, chosen: np.ndarray, slope: bool) -> tuple[np.ndarray | None, np.ndarray | None]:
+    """Softmax over the rows of ``weights``: log-probability of each ``chosen`` row, or the slopes of all."""
+    raw, places = weights @ shown.T + bias, np.arange(len(chosen))
+    raw -= raw.max(axis=0)
+    share = np.exp(raw)
+    total = share.sum(axis=0)
+    if not slope:
+        return raw[chosen, places] - np.log(total), None
+    share /= total
+    share[chosen, places] -= 1
+    return None, share
+
+
 class GatedModel:
-    """The network: its ``parts`` by name, and the code of the end mark.
+    """The network: its ``parts`` by name, where its classes of words start, and the code of the end mark.
 
-    ``squares`` sums up the squared slopes of each part, which set its step sizes.
+    ``squares`` sums up the mean squared slope of each row of a part, which sets the row's step size.
     """
 
-    def __init__(self, parts: dict[str, np.ndarray], end: int = 0):
-        self.parts, self.end = parts, end
-        self.squares = {k: np.full_like(v, 1e-6) for k, v in parts.items()}
+    def __init__(self, parts: dict[str, np.ndarray], edges: np.ndarray, end: int = 0):
+        self.parts, self.edges, self.end = parts, edges, end
+        self.class_of = np.repeat(np.arange(len(edges) - 1, dtype=np.uint8), np.diff(edges))
+        self.squares = {k: np.full((len(v), 1), 1e-6, np.float32) for k, v in parts.items()}
 
     def packed(self) -> np.ndarray:
         """All parts and squares in one row of numbers."""
@@ -86,7 +115,7 @@ class GatedModel:
 
     def unpacked(self, numbers: np.ndarray) -> GatedModel:
         """A model of this shape with the parts and squares that ``packed`` put in a row."""
-        new, at = GatedModel(dict(self.parts), self.end), 0
+        new, at = GatedModel(dict(self.parts), self.edges, self.end), 0
         for of in (new.parts, new.squares):
             for name, part in of.items():
                 of[name] = numbers[at : at + part.size].reshape(part.shape).copy()
@@ -95,63 +124,58 @@ class GatedModel:
 
     @classmethod
     def untrained(cls, counts: np.ndarray, end: int) -> GatedModel:
-        """Knows only the ``counts`` of the modelled words, the commonest first, and of all others."""
+        """Knows only the ``counts`` of the modelled words, the commonest first, and of all others.
+
+        Each class has an equal share of the square roots of the counts. That
+        makes classes of common words short, and the mean softmax shortest.
+        """
         random = np.random.default_rng(7)
         new = lambda *shape, scale=0.1: (random.standard_normal(shape) * scale).astype(np.float32)
-        by_class = np.append(np.zeros(MODELLED), counts[-1])
-        by_class[: len(counts) - 1] = counts[:-1]
-        in_class = np.log(by_class[:-1].reshape(CLASSES, CLASS_SIZE) + 1e-3)
-        totals = np.append(by_class[:-1].reshape(CLASSES, CLASS_SIZE).sum(axis=1), by_class[-1]) + 1e-2
+        by_word = np.zeros(MODELLED + 1)
+        by_word[: len(counts) - 1], by_word[-1] = counts[:-1], counts[-1]
+        roots = np.cumsum(np.sqrt(by_word[:-1] + 1e-3))
+        inner = np.searchsorted(roots, np.linspace(0, roots[-1], CLASSES + 1)[1:-1])
+        edges = np.unique([0, *inner, MODELLED, MODELLED + 1])
         parts = {
             "forget": new(MODELLED + 1, STATE) + 2,
             "add": new(MODELLED + 1, STATE, scale=0.5),
             "show": new(MODELLED + 1, STATE),
-            "classes": new(STATE, CLASSES + 1, scale=0.02),
-            "class_bias": np.log(totals).astype(np.float32),
-            "words": new(CLASSES, STATE, CLASS_SIZE, scale=0.02),
-            "word_bias": in_class.astype(np.float32),
+            "classes": new(len(edges) - 1, STATE, scale=0.02),
+            "class_bias": np.log(np.add.reduceat(by_word, edges[:-1]) + 1e-2).astype(np.float32)[:, None],
+            "words": new(MODELLED, STATE, scale=0.02),
+            "word_bias": np.log(by_word[:-1] + 1e-3).astype(np.float32)[:, None],
         }
-        return cls(parts, end)
+        return cls(parts, edges, end)
 
     def outputs(self, shown: np.ndarray, ids: np.ndarray, slopes: dict | None = None) -> np.ndarray:
         """Log-probability of each word (or of the last class) given the state shown before it.
 
         With ``slopes``, adds the slopes of the parts there, and returns that of ``shown``.
         """
-        p, rows = self.parts, np.arange(len(ids))
-        of = ids // CLASS_SIZE
-        raw = shown @ p["classes"] + p["class_bias"]
-        raw -= raw.max(axis=1, keepdims=True)
-        share = np.exp(raw)
-        total = share.sum(axis=1)
-        result = raw[rows, of] - np.log(total)
+        p, of = self.parts, self.class_of[ids]
+        order = np.argsort(of, kind="stable")
+        of, ids, shown = of[order], ids[order], shown[order]
+        found, share = _choice(p["classes"], p["class_bias"], shown, of, slopes is not None)
         if slopes is not None:
-            share /= total[:, None]
-            share[rows, of] -= 1
-            slopes["classes"], slopes["class_bias"] = shown.T @ share, share.sum(axis=0)
-            result = share @ p["classes"].T
+            slopes["classes"], slopes["class_bias"] = share @ shown, share.sum(axis=1, keepdims=True)
+            found = share.T @ p["classes"]
             slopes["words"], slopes["word_bias"] = np.zeros_like(p["words"]), np.zeros_like(p["word_bias"])
-        order = np.argsort(of, kind="stable")
-        edges = np.searchsorted(of[order], np.arange(CLASSES + 1))
-        for k in range(CLASSES):
-            own = order[edges[k] : edges[k + 1]]
-            if not len(own):
+        ends = np.searchsorted(of, np.arange(len(self.edges)))
+        for k, (low, high) in enumerate(zip(self.edges, self.edges[1:])):
+            start, end = ends[k], ends[k + 1]
+            if start == end or high - low == 1:
                 continue
-            inside, state = ids[own] - k * CLASS_SIZE, shown[own]
-            raw = state @ p["words"][k] + p["word_bias"][k]
-            raw -= raw.max(axis=1, keepdims=True)
-            share = np.exp(raw)
-            total = share.sum(axis=1)
-            if slopes is None:
-                result[own] += raw[np.arange(len(own)), inside] - np.log(total)
-                continue
-            share /= total[:, None]
-            share[np.arange(len(own)), inside] -= 1
-            slopes["words"][k], slopes["word_bias"][k] = state.T @ share, share.sum(axis=0)
-            result[own] += share @ p["words"][k].T
+            own, state = slice(low, high), shown[start:end]
+            inside, share = _choice(p["words"][own], p["word_bias"][own], state, ids[start:end] - low, slopes is not None)
+            if slopes is not None:
+                slopes["words"][own], slopes["word_bias"][own] = share @ state, share.sum(axis=1, keepdims=True)
+                inside = share.T @ p["words"][own]
+            found[start:end] += inside
+        result = np.empty_like(found)
+        result[order] = found
         return result
 
-    def train(self, stream: np.ndarray, epochs: int = 1, lanes: int = 64, window: int = 32, rate: float = 0.05) -> None:
+    def train(self, stream: np.ndarray, epochs: int = 1, lanes: int = 256, window: int = 32, rate: float = 0.05) -> None:
         """Truncated backpropagation: slopes stop at a window's start, the state doesn't.
 
         The stream is cut into lanes of equal length; what is left over is a lane of its own.
@@ -162,25 +186,24 @@ class GatedModel:
             lanes, steps = text.shape
             state, last = np.zeros((lanes, STATE), np.float32), np.zeros((lanes, STATE), np.float32)
             for start in range(0, steps, window):
-                ids = text[:, start : start + window]
-                width = ids.shape[1]
+                ids = np.ascontiguousarray(text[:, start : start + window].T, np.uint16)
+                width = len(ids)
                 f, z, o = _sigmoid(p["forget"][ids]), np.tanh(p["add"][ids]), _sigmoid(p["show"][ids])
-                states = np.empty((lanes, width + 1, STATE), np.float32)
-                states[:, 0] = state
+                added = (1 - f) * z
+                states = np.concatenate([state[None], added])
                 for t in range(width):
-                    states[:, t + 1] = f[:, t] * states[:, t] + (1 - f[:, t]) * z[:, t]
-                bent = np.tanh(states[:, 1:])
+                    states[t + 1] += f[t] * states[t]
+                bent = np.tanh(states[1:])
                 shown = o * bent
-                before = np.concatenate([last[:, None], shown[:, :-1]], axis=1)
+                before = np.concatenate([last[None], shown[:-1]])
                 slopes: dict[str, np.ndarray] = {}
-                back = self.outputs(before.reshape(-1, STATE), ids.reshape(-1), slopes).reshape(lanes, width, STATE)
-                d_shown = np.concatenate([back[:, 1:], np.zeros((lanes, 1, STATE), np.float32)], axis=1)
-                d_state, carry = d_shown * o * (1 - bent**2), np.zeros((lanes, STATE), np.float32)
-                for t in range(width - 1, -1, -1):
-                    d_state[:, t] += carry
-                    carry = d_state[:, t] * f[:, t]
+                back = self.outputs(before.reshape(-1, STATE), ids.reshape(-1), slopes).reshape(width, lanes, STATE)
+                d_shown = np.concatenate([back[1:], np.zeros((1, lanes, STATE), np.float32)])
+                d_state = d_shown * o * (1 - bent**2)
+                for t in range(width - 1, 0, -1):
+                    d_state[t - 1] += d_state[t] * f[t]
                 gates = {
-                    "forget": d_state * (states[:, :-1] - z) * f * (1 - f),
+                    "forget": d_state * (states[:-1] - z) * f * (1 - f),
                     "add": d_state * (1 - f) * (1 - z**2),
                     "show": d_shown * bent * o * (1 - o),
                 }
@@ -188,14 +211,14 @@ class GatedModel:
                 rows, first = np.unique(ids.reshape(-1)[order], return_index=True)
                 for name, slope in gates.items():
                     total = np.add.reduceat(slope.reshape(-1, STATE)[order], first, axis=0)
-                    squares[name][rows] += total**2
-                    p[name][rows] -= rate * total / np.sqrt(squares[name][rows])
+                    squares[name][rows] += _mean_squares(total)
+                    p[name][rows] -= total * (rate / np.sqrt(squares[name][rows]))
                 for name, slope in slopes.items():
-                    squares[name] += slope**2
-                    p[name] -= rate * slope / np.sqrt(squares[name])
+                    squares[name] += _mean_squares(slope)
+                    p[name] -= slope * (rate / np.sqrt(squares[name]))
                 # a new document starts from nothing
-                going = (ids[:, -1:] != self.end).astype(np.float32)
-                state, last = states[:, -1] * going, shown[:, -1] * going
+                going = (ids[-1] != self.end).astype(np.float32)[:, None]
+                state, last = states[-1] * going, shown[-1] * going
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Log-probability of each text, whose ids include the end mark."""
@@ -229,7 +252,7 @@ class GatedModel:
 
 
 def _averaged(one: tuple[int, np.ndarray], two: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
-    """Average of two packed models, by the tokens each has read."""
+    """Average of the same stretch of two packed models, by the tokens each has read."""
     tokens = one[0] + two[0]
     share = np.float32(two[0] / max(1, tokens))
     return tokens, one[1] * (1 - share) + two[1] * share
@@ -239,20 +262,22 @@ def train_on_all(docs: DataFrame, model: GatedModel, place: Places, tokens: int,
     """``model`` after ``passes`` over every text of ``docs``, which hold ``tokens`` tokens.
 
     Each task trains a copy on its texts, a block of tokens at a time. Copies are
-    averaged in a tree of tasks, so the few that are left for the driver don't
-    grow with the corpus. A copy that has read little has learned little, so
-    small partitions go to one task until it has a million tokens.
+    cut into stretches, and each stretch is averaged over all copies in one task,
+    so one model's worth of numbers reaches the driver at any corpus size. A copy
+    that has read little has learned little and costs as much to send, so small
+    partitions go to one task until it has two million tokens.
     """
-    texts = docs.select("text").coalesce(max(1, tokens // 1_000_000))
+    texts, stretches = docs.select("text").coalesce(max(1, tokens // 2_000_000)), 16
     for _ in range(passes):
-        shared = docs.sparkSession.sparkContext.broadcast((model, model.packed()))
+        shared = docs.sparkSession.sparkContext.broadcast((model, place))
 
         def train(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             hashed, held, size, read = WordHashes(), [], 0, 0
-            own = shared.value[0].unpacked(shared.value[1])
+            own, place = shared.value
+            own = own.unpacked(own.packed())
             for batch in batches:
                 for value in batch.column(0):
-                    held.append(modelled(place(tokens_of(value.as_py(), hashed))))
+                    held.append(modelled(place(tokens_of(value.as_py(), hashed))).astype(np.uint16))
                     size += len(held[-1])
                     if size >= block:
                         own.train(np.concatenate(held))
@@ -260,12 +285,15 @@ def train_on_all(docs: DataFrame, model: GatedModel, place: Places, tokens: int,
             if size:
                 own.train(np.concatenate(held))
             if read + size:
-                yield pa.RecordBatch.from_arrays([pa.array([read + size], pa.int64()), pa.array([own.packed().tobytes()], pa.binary())], ["tokens", "model"])
-
-        copies = texts.mapInArrow(train, "tokens long, model binary").rdd.map(lambda row: (row["tokens"], np.frombuffer(row["model"], np.float32)))
-        read, numbers = copies.treeAggregate((0, np.zeros(1, np.float32)), _averaged, _averaged, depth=6)
-        if read:
-            model = model.unpacked(numbers)
+                parts = [part.tobytes() for part in np.array_split(own.packed(), stretches)]
+                arrays = [pa.array(range(stretches), pa.int32()), pa.array([read + size] * stretches, pa.int64()), pa.array(parts, pa.binary())]
+                yield pa.RecordBatch.from_arrays(arrays, ["stretch", "tokens", "numbers"])
+
+        copies = texts.mapInArrow(train, "stretch int, tokens long, numbers binary").rdd
+        copies = copies.map(lambda row: (row["stretch"], (row["tokens"], np.frombuffer(row["numbers"], np.float32))))
+        found = dict(copies.reduceByKey(_averaged, stretches).collect())
+        if found:
+            model = model.unpacked(np.concatenate([found[k][1] for k in range(stretches)]))
     return model
 
 
@@ -287,7 +315,7 @@ def score_documents(docs: DataFrame, held_out: Column, *columns: Column | str, k
     training = table.where(~F.col("held_out"))
     counts = stored(count_words(training), "word-counts")
     tokens, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(known_words).toPandas()
+    top = commonest(counts, known_words).toPandas().sort_values(["count", "word"], ascending=[False, True])
     known, frequency = top["word"].to_numpy(np.int64), top["count"].to_numpy(np.int64)
     inside = min(MODELLED, len(known))
     rest_tokens, rest_kinds = tokens - int(frequency[:inside].sum()), kinds - inside
@@ -295,10 +323,10 @@ def score_documents(docs: DataFrame, held_out: Column, *columns: Column | str, k
 
     model = GatedModel.untrained(np.append(frequency[:inside], rest_tokens).astype(float), max(0, int(place(np.array([END]))[0])))
     model = train_on_all(training, model, place, tokens)
-    shared = docs.sparkSession.sparkContext.broadcast(model.parts)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashed, model = WordHashes(), GatedModel(shared.value)
+        hashed, model = WordHashes(), shared.value
         own = np.log10(frequency + 1)
         for batch in batches:
             if not len(batch):
@@ -309,22 +337,26 @@ def score_documents(docs: DataFrame, held_out: Column, *columns: Column | str, k
             seen = [x[x >= 0] for x in found]
             base = [own[x].sum() for x in seen]
             last = [own[x[x >= MODELLED]].sum() for x in seen]
+            rare = [np.unique(-2 - x[x < 0], return_counts=True) for x in found]
             arrays = [
                 pa.array([len(x) for x in found], pa.int64()),
                 pa.array([len(x) for x in seen], pa.int64()),
                 pa.array([int((x == MODELLED).sum()) for x in ids], pa.int64()),
                 pa.array(nets), pa.array(base, pa.float64()), pa.array(last, pa.float64()),
-                pa.array([-2 - x[x < 0] for x in found], pa.list_(pa.int64())),
+                pa.array([x for x, _ in rare], pa.list_(pa.int64())),
+                pa.array([x for _, x in rare], pa.list_(pa.int64())),
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], *arrays], [*batch.schema.names[1:], *names])
 
-    names = ["n_tokens", "n_seen", "n_last", "net", "base", "last", "rare"]
+    names = ["n_tokens", "n_seen", "n_last", "net", "base", "last", "rare", "times"]
     given = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema.fields[1:])
-    kinds_of = "n_tokens long, n_seen long, n_last long, net double, base double, last double, rare array<long>"
+    kinds_of = "n_tokens long, n_seen long, n_last long, net double, base double, last double, rare array<long>, times array<long>"
     scored = stored(table.mapInArrow(score, f"{given}, {kinds_of}").withColumn("row", F.monotonically_increasing_id()), "scored")
     # words beyond the known ones get their counts by a join
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
-    rare = rare.groupBy("row").agg(F.sum(F.log10(F.col("count") + 1)).alias("of_rare"), F.count("*").alias("n_rare"))
+    rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("of")).select("row", F.col("of.rare").alias("word"), "of.times")
+    rare = rare.join(counts, "word").groupBy("row").agg(
+        F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("of_rare"), F.sum("times").alias("n_rare")
+    )
     more = F.coalesce("of_rare", F.lit(0.0))
     every, last = float(np.log10(tokens + kinds + 1)), float(np.log10(max(1, rest_tokens + rest_kinds + 1)))
     return scored.join(rare, "row", "left").select(
