@@ -119,3 +119,27 @@ def mix_sources(
         (F.col("whole") * F.col("size") + F.round(F.col("size") * share).cast("long")).alias("taken"),
         (F.col("whole") + F.round(share).cast("long")).alias("copies"),
     )
+
+
+def first_words(text: Column, count: Column) -> Column:
+    """A text up to its ``count``-th word and the white space after it."""
+    space, other = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
+    starts = F.split(text, f"(?<={space})(?={other})")  # white space before the first word is a part of its own
+    return F.array_join(F.slice(starts, F.lit(1), (count + text.rlike(f"^{space}").cast("long")).cast("int")), "")
+
+
+def mixture(docs: DataFrame, text: str = "text", **options) -> DataFrame:
+    """The documents as the mix takes them, with the columns of ``docs``.
+
+    Each document comes as often as ``mix_sources`` (which gets the ``options``)
+    takes it whole. Where it takes a part of a document, the first words come as
+    one more row, so every source gives exactly the words it is said to give.
+    """
+    size, taken = F.col("size"), F.col("taken")
+    whole = F.when(size > 0, F.floor(taken / size)).otherwise(F.col("copies")).cast("int")
+    rest = F.when(size > 0, taken % size).otherwise(0)
+    mixed = mix_sources(docs, text=text, **options).select("row", whole.alias("whole"), rest.alias("rest"))
+    entire = mixed.where("whole > 0").select(F.explode(F.array_repeat("row", F.col("whole"))).alias("row"))
+    part = mixed.where("rest > 0").select("row.*", F.col("rest").alias("words of the mix"))
+    part = part.withColumn(text, first_words(F.col(text), F.col("words of the mix"))).drop("words of the mix")
+    return entire.select("row.*").union(part)

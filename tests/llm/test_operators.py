@@ -199,6 +199,19 @@ def test_shouting_is_read_backwards():
         assert bool(toxicity.SHOUTED.search(text[::-1])) == shouted, text
 
 
+def test_mixture_gives_the_words_it_takes(spark, docs):
+    long = spark.createDataFrame([(1, "a", "  one two\tthree  four five " * 20), (2, "b", "six " * 900), (3, None, None)], "doc_id long, source string, text string")
+    for table in (long, docs, long.limit(0)):
+        taken = mixing.mix_sources(table).groupBy("row.source").agg(F.sum("taken").alias("words")).where("words > 0")
+        given = mixing.mixture(table)
+        assert given.columns == table.columns
+        words = given.groupBy("source").agg(F.sum(mixing.word_count("text")).alias("words")).where("words > 0")
+        assert {tuple(r) for r in words.collect()} == {tuple(r) for r in taken.collect()}
+    texts = {r.doc_id: r.text for r in long.collect()}
+    cut = [r for r in mixing.mixture(long).collect() if r.text != texts[r.doc_id]]
+    assert cut and all(texts[r.doc_id].startswith(r.text) for r in cut)
+
+
 def test_language_model_is_a_distribution_and_learns():
     random_ = np.random.default_rng(0)
     stream = np.tile([1, 2, 3, 0], 3000)
