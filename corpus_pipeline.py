@@ -26,9 +26,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their target weights."""
-    mixed = mixing.mix_sources(docs).where("copies > 0")
-    return mixed.select(F.explode(F.array_repeat("row", F.col("copies").cast("int"))).alias("row")).select("row.*")
+    """Repeat, cut or leave out documents so that the sources meet their target weights."""
+    return mixing.mixture(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
