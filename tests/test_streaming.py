@@ -108,6 +108,17 @@ def test_replay_delivers_one_slice_per_micro_batch(spark, tmp_path):
     assert sorted(set((k, tuple(b)) for k, b in seen)) == [(0, (2,)), (1, (5,)), (2, (9,))]
 
 
+def test_a_replayed_slice_reads_only_its_own_folder(spark, tmp_path):
+    # made-up numbers, every slice spread over four partitions
+    numbers = spark.range(0, 60, numPartitions=4).select("id", (F.col("id") % 5 * 10).alias("batch_id"))
+    staged = str(tmp_path / "numbers")
+    assert replay.stage_slices(numbers, "batch_id", staged) == 5
+    for k in range(5):
+        of_slice = replay.read_slice(spark, staged, k)
+        assert all(f"/micro_batch={k}/" in file for file in of_slice.inputFiles())
+        assert rows(of_slice, "id", "batch_id", "micro_batch") == [(i, k * 10, k) for i in range(k, 60, 5)]
+
+
 def test_custom_source_ranges_do_not_change_results(spark, tmp_path):
     path = str(tmp_path / "lines")
     line_rows(spark, [(i, i % 4, f"w{i % 7} x") for i in range(1, 200)]).write.parquet(path)
