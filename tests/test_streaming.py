@@ -115,7 +115,8 @@ def test_a_replayed_slice_reads_only_its_own_folder(spark, tmp_path):
     assert replay.stage_slices(numbers, "batch_id", staged) == 5
     for k in range(5):
         of_slice = replay.read_slice(spark, staged, k)
-        assert all(f"/micro_batch={k}/" in file for file in of_slice.inputFiles())
+        assert len(of_slice.inputFiles()) == 1
+        assert f"/micro_batch={k}/" in of_slice.inputFiles()[0]
         assert rows(of_slice, "id", "batch_id", "micro_batch") == [(i, k * 10, k) for i in range(k, 60, 5)]
 
 
