@@ -1,10 +1,10 @@
 """User-defined keyed state: running word totals emitted per batch.
 
-Tokens are first combined inside each input partition (``mapInArrow``: one
-row per batch and word per partition), so the state function of a very
-frequent word receives partial counts, not every occurrence. The state of a
-word is its running total; for every batch with new tokens the function
-emits the new total.
+Tokens are first combined inside each input partition (``mapInArrow``), a
+bounded number at a time, so the state function of a very frequent word
+receives partial counts, not every occurrence, and a large partition takes no
+more memory than a small one. The state of a word is its running total; for
+every batch with new tokens the function emits the new total.
 """
 
 from __future__ import annotations
@@ -25,14 +25,23 @@ TOTALS = "batch_id BIGINT, word STRING, total BIGINT"
 STATE = "total BIGINT"
 
 
-def combine_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per input partition, occurrences per ``(batch_id, word)``."""
-    tables = [pa.Table.from_batches([b]) for b in batches if b.num_rows]
-    if not tables:
-        return
-    table = pa.concat_tables(tables)
-    grouped = table.group_by(["batch_id", "word"]).aggregate([("word", "count", pc.CountOptions(mode="all"))])
-    yield from grouped.rename_columns(["batch_id", "word", "n"]).cast(
+def combine_partition(batches: Iterator[pa.RecordBatch], rows: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """Occurrences per ``(batch_id, word)``, combined over about ``rows`` tokens of the partition at a time."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            yield from _combined(held)
+            held, size = [], 0
+    if size:
+        yield from _combined(held)
+
+
+def _combined(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    grouped = pa.Table.from_batches(batches).group_by(["batch_id", "word"])
+    counts = grouped.aggregate([("word", "count", pc.CountOptions(mode="all"))])
+    return counts.rename_columns(["batch_id", "word", "n"]).cast(
         pa.schema([("batch_id", pa.int64()), ("word", pa.string()), ("n", pa.int64())])
     ).to_batches()
 

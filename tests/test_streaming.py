@@ -88,6 +88,22 @@ def test_custom_state_totals(spark, tmp_path):
     assert got == [(0, "a", 2), (0, "b", 1), (1, "b", 2), (1, "c", 1), (2, "a", 3)]
 
 
+def test_tokens_are_combined_before_a_partition_has_been_read_to_its_end():
+    import pyarrow as pa
+
+    read = []
+
+    def partition():
+        for k in range(6):
+            read.append(k)
+            yield pa.RecordBatch.from_pydict({"batch_id": pa.array([k // 2] * 3), "word": ["a", "b", "a"]})
+
+    combined = state.combine_partition(partition(), rows=6)
+    assert next(combined).to_pylist() == [{"batch_id": 0, "word": "a", "n": 4}, {"batch_id": 0, "word": "b", "n": 2}]
+    assert read == [0, 1]
+    assert sum(n for batch in combined for n in batch["n"].to_pylist()) == 12
+
+
 def test_replay_delivers_one_slice_per_micro_batch(spark, tmp_path):
     paths = JobPaths(str(tmp_path))
     numbers = spark.createDataFrame(
