@@ -483,3 +483,13 @@ def test_sliding_word_counts_with_lateness_bound_match_unbounded(spark, tmp_path
     )
     assert rows(bounded) == rows(exact)
     assert exact.agg(F.sum("n")).first()[0] == 2 * 24
+
+
+def test_sliding_word_counts_keep_no_window_in_state_and_resume(spark, tmp_path):
+    landing, paths = str(tmp_path / "lines"), JobPaths(str(tmp_path / "job"))
+    stored = line_rows(spark, [(i, i % 4, f"w{i % 3} x") for i in range(12)])  # made-up lines
+    for part in range(2):  # the second part adds to windows of the first
+        land_slice(stored.where(F.col("line_id") % 2 == part), landing, f"part-{part}")
+        got = word_jobs.run_sliding_counts(stream_files(spark, f"{landing}/*", WORD_LINES), paths)
+    assert rows(got) == rows(words.windowed_word_counts(stored, "arrival_ts", 6000, 3000))
+    assert not list((tmp_path / "job").glob("checkpoints/*/state"))
