@@ -50,3 +50,9 @@ def test_sliding_windows_aggregate_slots_before_expanding(spark, base):
     generate = text.index("Generate explode(sequence")
     # A slot-level aggregate sits below the window expansion.
     assert "HashAggregate(keys=[_slot" in text[generate:]
+
+
+def test_word_window_copies_are_dealt_over_more_tasks(spark, base):
+    # Each slot is copied to two windows.
+    windows = word_plans.sliding_word_counts(spark, base)
+    assert windows.rdd.getNumPartitions() >= 2 * 4 * spark.sparkContext.defaultParallelism
