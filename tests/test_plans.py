@@ -56,3 +56,9 @@ def test_word_window_copies_are_dealt_over_more_tasks(spark, base):
     # Each slot is copied to two windows.
     windows = word_plans.sliding_word_counts(spark, base)
     assert windows.rdd.getNumPartitions() >= 2 * 4 * spark.sparkContext.defaultParallelism
+
+
+def test_hour_window_copies_are_dealt_over_more_tasks(spark, base):
+    # Each slot is copied to six windows.
+    windows = click_plans.ad_hour_trend(spark, base)
+    assert windows.rdd.getNumPartitions() >= 6 * 4 * spark.sparkContext.defaultParallelism
