@@ -7,6 +7,7 @@ import pytest
 from clickpulse.plans import clicks as click_plans
 from clickpulse.plans import offsets as offset_plans
 from clickpulse.plans import words as word_plans
+from clickpulse.streaming import click_jobs
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +63,8 @@ def test_hour_window_copies_are_dealt_over_more_tasks(spark, base):
     # Each slot is copied to six windows.
     windows = click_plans.ad_hour_trend(spark, base)
     assert windows.rdd.getNumPartitions() >= 6 * 4 * spark.sparkContext.defaultParallelism
+
+
+def test_stored_hour_trend_is_summed_in_as_many_tasks(spark, base, tmp_path):
+    windows = click_jobs.hour_trend_job(spark, base, root=str(tmp_path))
+    assert windows.rdd.getNumPartitions() >= 6 * 4 * spark.sparkContext.defaultParallelism
