@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.config import cut_lineage, new_run_dir
 from clickpulse.functions import time as tf
+from clickpulse.functions.tasks import tasks_for
 from clickpulse.operators import batches, clicks, delays, ranking, trends
 from clickpulse.sources.messages import MESSAGE_KEY, decode_messages, distinct_messages
 from clickpulse.sources.tables import read_table
@@ -120,16 +121,16 @@ def ad_minute_series(spark: SparkSession, base_dir: str, tz: str = "UTC") -> Dat
 
 def ad_hour_trend(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:
     """Clicks per ad and minute inside sliding one-hour windows that start every ten minutes."""
-    return trends.hour_trend(accepted_clicks(spark, base_dir, ["ts_ms", "ad_id"]), tz)
+    return trends.hour_trend(accepted_clicks(spark, base_dir, ["ts_ms", "ad_id"]), tz, tasks=tasks_for(_log(spark, base_dir)))
 
 
 def _clicks_with_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted distinct clicks with the broker time of their message in ms."""
-    typed = clicks.classify_messages(_log(spark, base_dir), keep=["timestamp"])
-    # Copies of a message share their broker time, so distinct still keeps
-    # one row per message.
+    log = _log(spark, base_dir)
+    typed = clicks.classify_messages(log, keep=["timestamp"])
+    # Copies of a message share their broker time, so this still keeps one row per message.
     arrival = tf.timestamp_to_millis("timestamp").alias("arrival_ms")
-    return clicks.split_outcomes(typed, [*MESSAGE_KEY, arrival], ["ts_ms", "area", "ad_id"]).distinct()
+    return clicks.one_per_message(clicks.split_outcomes(typed, [*MESSAGE_KEY, arrival], ["ts_ms", "area", "ad_id"]), log)
 
 
 def late_click_report(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:
