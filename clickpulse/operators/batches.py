@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpulse.functions import time as tf
+from clickpulse.functions.tasks import dealt
 
 PUBLISHED = T.StructType(
     [
@@ -26,19 +27,22 @@ PUBLISHED = T.StructType(
 )
 
 
-def batch_increments(clicks: DataFrame, tz: str = "UTC", batch_ms: int = 5000) -> DataFrame:
+def batch_increments(clicks: DataFrame, tz: str = "UTC", batch_ms: int = 5000, tasks: int | None = None) -> DataFrame:
     """Clicks per arrival batch, click day (in ``tz``), area and ad.
 
     ``clicks`` needs ``arrival_ms`` (broker time), ``ts_ms``, ``area``, ``ad_id``.
-    One batch can add to several days when late clicks arrive in it.
+    One batch can add to several days when late clicks arrive in it. Few clicks
+    share a batch, day, area and ad, so those of a large log are dealt over
+    ``tasks`` tasks first.
     """
+    labelled = clicks.select(
+        tf.floor_to("arrival_ms", batch_ms).alias("batch_start_ms"),
+        tf.day_label("ts_ms", tz).alias("day"),
+        "area",
+        "ad_id",
+    )
     return (
-        clicks.select(
-            tf.floor_to("arrival_ms", batch_ms).alias("batch_start_ms"),
-            tf.day_label("ts_ms", tz).alias("day"),
-            "area",
-            "ad_id",
-        )
+        dealt(labelled, tasks, "batch_start_ms", "day", "area", "ad_id")
         .groupBy("batch_start_ms", "day", "area", "ad_id")
         .agg(F.count(F.lit(1)).alias("clicks"))
     )

@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.functions.tasks import dealt, tasks_for
 from clickpulse.functions.time import floor_to
 from clickpulse.streaming.sinks import VersionedStore
 
@@ -85,10 +86,8 @@ class UpdateStore:
         start = F.col("block_start_ms")
         length = F.when(start < today, DAY_MS).when(start < hour, HOUR_MS)
         first = F.when(start < today, floor_to(start, DAY_MS)).when(start < hour, floor_to(start, HOUR_MS)).otherwise(start)
-        merged = (
-            rows.select(first.alias(BLOCK[0]), F.coalesce(first + length, F.col(BLOCK[1])).alias(BLOCK[1]), *self.keys, self.value)
-            .groupBy(*BLOCK, *self.keys)
-            .agg(F.sum(self.value).alias(self.value))
-        )
+        blocks = rows.select(first.alias(BLOCK[0]), F.coalesce(first + length, F.col(BLOCK[1])).alias(BLOCK[1]), *self.keys, self.value)
+        blocks = dealt(blocks, tasks_for(rows), *BLOCK, *self.keys)
+        merged = blocks.groupBy(*BLOCK, *self.keys).agg(F.sum(self.value).alias(self.value))
         written = [(day, folder, day < today) for day, folder in self._write(merged)]
         self._publish([kept for kept in folders if kept[0] not in late] + written)

@@ -5,6 +5,7 @@ import pytest
 from clickpulse.functions import tasks
 from clickpulse.operators import clicks
 from clickpulse.plans import clicks as click_plans
+from clickpulse.plans.reviews import click_update_compaction_job
 from clickpulse.sources.tables import CLICK_LOG
 from tests.helpers import rows
 from tests.test_clicks import STAMP
@@ -39,3 +40,17 @@ def test_hour_trend_is_summed_in_more_tasks(spark, base, monkeypatch):
     trend = click_plans.ad_hour_trend(spark, base)
     assert trend.rdd.getNumPartitions() >= 6 * spark.read.parquet(f"{base}/click_log.parquet").count()
     assert rows(trend) == expected
+
+
+def test_batch_increments_are_counted_in_more_tasks(spark, base, monkeypatch):
+    expected = rows(click_plans.batch_click_increments(spark, base))
+    monkeypatch.setattr(tasks, "ROWS_A_TASK", 1)
+    increments = click_plans.batch_click_increments(spark, base)
+    assert increments.rdd.getNumPartitions() == spark.read.parquet(f"{base}/click_log.parquet").count()
+    assert rows(increments) == expected
+
+
+def test_compaction_of_many_updates_keeps_its_blocks(spark, base, monkeypatch):
+    expected = rows(click_update_compaction_job(spark, base))
+    monkeypatch.setattr(tasks, "ROWS_A_TASK", 1)
+    assert rows(click_update_compaction_job(spark, base)) == expected
