@@ -7,6 +7,8 @@ from clickpulse.operators import clicks
 from clickpulse.plans import clicks as click_plans
 from clickpulse.plans.reviews import click_update_compaction_job
 from clickpulse.sources.tables import CLICK_LOG
+from clickpulse.streaming import click_jobs
+from clickpulse.streaming.sinks import latest_by_key
 from tests.helpers import rows
 from tests.test_clicks import STAMP
 
@@ -54,3 +56,19 @@ def test_compaction_of_many_updates_keeps_its_blocks(spark, base, monkeypatch):
     expected = rows(click_update_compaction_job(spark, base))
     monkeypatch.setattr(tasks, "ROWS_A_TASK", 1)
     assert rows(click_update_compaction_job(spark, base)) == expected
+
+
+def test_latest_values_are_found_in_more_tasks(spark, log_size, monkeypatch):
+    log = spark.range(log_size).selectExpr("id % 7 as word", "id as n", "id as epoch")
+    monkeypatch.setattr(tasks, "ROWS_A_TASK", 1)
+    latest = latest_by_key(log, ["word"], ["n"])
+    assert latest.rdd.getNumPartitions() == log_size
+    assert rows(latest) == [(n % 7, n) for n in sorted(range(log_size - 7, log_size), key=lambda n: n % 7)]
+
+
+def test_hour_trend_job_reads_a_large_log_in_several_batches(spark, base, tmp_path, monkeypatch):
+    expected = rows(click_plans.ad_hour_trend(spark, base))
+    monkeypatch.setattr(tasks, "ROWS_A_TASK", 1)
+    monkeypatch.setattr(click_jobs, "TREND_BATCH_BYTES", 10_000)
+    assert rows(click_jobs.hour_trend_job(spark, base, root=f"{tmp_path}/job")) == expected
+    assert spark.read.parquet(f"{tmp_path}/job/tables/trend_log").select("epoch").distinct().count() > 1
