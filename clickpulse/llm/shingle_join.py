@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpulse.llm.common import WordHashes, distinct, scattered, stored
+from clickpulse.llm.common import WordHashes, distinct, scattered, small_batches, stored
 from clickpulse.llm.components import connected_components
 
 WORDS = 5
@@ -65,6 +65,13 @@ def shared_at_least(size: int) -> int:
     return -(-SIMILAR * size // 100)
 
 
+def tripled(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Values that occur three times or more, and how often. Sorts ``values`` in place, to need little memory besides."""
+    values.sort()
+    found, more = np.unique(values[2:][values[2:] == values[:-2]], return_counts=True)
+    return found, more + 2
+
+
 def repeated_shingles(docs: DataFrame, block: int = 4_000_000) -> DataFrame:
     """Rough document counts of shingles that repeat within a task's documents.
 
@@ -76,10 +83,11 @@ def repeated_shingles(docs: DataFrame, block: int = 4_000_000) -> DataFrame:
         hashed, held, size = WordHashes(), [], 0
 
         def counted() -> pa.RecordBatch:
-            values, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = counts >= 3
-            keys = pa.array([None, *values[often].view(np.int64).tolist()], pa.int64())
-            return pa.RecordBatch.from_arrays([keys, pa.array([size, *counts[often].tolist()], pa.int64())], ["shingle", "docs"])
+            together = np.concatenate(held)
+            held.clear()
+            values, counts = tripled(together)
+            keys = pa.array([None, *values.view(np.int64).tolist()], pa.int64())
+            return pa.RecordBatch.from_arrays([keys, pa.array([size, *counts.tolist()], pa.int64())], ["shingle", "docs"])
 
         for batch in batches:
             for value in batch.column(0):
@@ -87,7 +95,7 @@ def repeated_shingles(docs: DataFrame, block: int = 4_000_000) -> DataFrame:
                 size += len(held[-1])
                 if size >= block:
                     yield counted()
-                    held, size = [], 0
+                    size = 0
         if size:
             yield counted()
 
@@ -178,9 +186,9 @@ def shingle_profiles(docs: DataFrame, most_common: int = 1_000_000) -> DataFrame
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashed, seen = WordHashes(), set()
         common, counts = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, ids, sketches, light, heavy, light_room, heavy_room = ([] for _ in range(7))
-            for value in batch.column(2):
+            for value in batch.column(0):
                 shingles = shingle_set(value.as_py(), hashed)
                 own = xxhash.xxh3_64_intdigest(shingles.tobytes()) >> 1 if len(shingles) else None
                 keys = is_common = room = None
@@ -202,11 +210,11 @@ def shingle_profiles(docs: DataFrame, most_common: int = 1_000_000) -> DataFrame
             longs, ints = pa.list_(pa.int64()), pa.list_(pa.int32())
             arrays = [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(sketches, pa.binary()), pa.array(light, longs), pa.array(heavy, longs)]
             arrays += [pa.array(light_room, ints), pa.array(heavy_room, ints)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *arrays], names)
+            yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), *arrays], names)
 
     names = ["row_key", "doc_id", "n_shingles", "set_id", "sketch", "keys", "common_keys", "room", "common_room"]
     kinds = ["long", docs.schema["doc_id"].dataType.simpleString(), "long", "long", "binary", *["array<long>"] * 2, *["array<int>"] * 2]
-    return docs.select(row_key().alias("row_key"), "doc_id", "text").mapInArrow(
+    return docs.select("text", row_key().alias("row_key"), "doc_id").mapInArrow(
         profile, ", ".join(f"{name} {kind}" for name, kind in zip(names, kinds))
     )
 
@@ -263,7 +271,7 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashed = WordHashes()
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [shingle_set(value.as_py(), hashed) for value in batch.column(0)]
             ids = pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 for s in sets], pa.int64())
             yield pa.RecordBatch.from_arrays([ids, pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["id", "shingles"])

@@ -3,6 +3,7 @@
 import os
 import random
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -100,6 +101,17 @@ def test_different_texts_stay_whatever_their_ids(spark):
     assert sorted(r.text for r in kept) == sorted(texts)
 
 
+def test_repeated_values_are_counted_in_little_memory():
+    values = np.random.default_rng(3).integers(0, 400_000, 1_000_000).astype(np.uint64)
+    every, times = np.unique(values, return_counts=True)
+    tracemalloc.start()
+    found, counts = shingle_join.tripled(values)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found == every[times >= 3]).all() and (counts == times[times >= 3]).all()
+    assert peak < 3 * values.nbytes
+
+
 @pytest.mark.parametrize("roles", [["user"], ["assistant", "user"], ["system", "system", "assistant"], [None, "user", "user", "tool", "assistant"]])
 def test_repaired_chats_are_legal_and_do_not_depend_on_chunks(spark, roles):
     turns = [(1, k, role, f"t{k}") for k, role in enumerate(roles)]
