@@ -18,8 +18,9 @@ first compared with one central set, not with each other. Only lists that still
 hold sets of different components go on, and there whole groups around a
 central set are ruled out by the triangle inequality, which Jaccard distance
 obeys. A key also tells how many shingles a set can share from there on; pairs
-with too little room left for a link are never put out. No link is lost: what
-can't be ruled out is compared.
+with too little room left for a link are never put out. Members of two groups
+are compared only if they share a key with enough room themselves. No link is
+lost: what can't be ruled out is compared.
 """
 
 from __future__ import annotations
@@ -281,7 +282,10 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (``a, b, reach``) with ``linked`` and ``distance`` (1 - Jaccard similarity)."""
+    """``pairs`` (``a, b, reach``) with ``linked`` and ``distance`` (1 - Jaccard similarity).
+
+    ``sets`` dealt by ``id`` are not dealt again: both sides of a pair read the same shuffle.
+    """
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     found = pairs.join(one, "a").join(two, "b").withColumn("both", F.size(F.array_intersect("of_a", "of_b")).cast("long"))
@@ -307,7 +311,7 @@ def set_links(docs: DataFrame, profiles: DataFrame) -> DataFrame:
         pairs = stored(_plausible(pairs, known), "shingle-pairs")
         ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
         wanted = stored(known.join(ids, "id", "left_semi").select("row_key"), "shingle-rows")
-        return stored(_compared(pairs, stored(_sets(docs, wanted), "shingle-sets")), "shingle-pairs")
+        return stored(_compared(pairs, _sets(docs, wanted)), "shingle-pairs")
 
     star = lists.join(centre, "key").where((F.col("id") != F.col("b")) & room_for_link("", "_b")).select(F.col("id").alias("a"), "b", F.lit(0.0).alias("reach")).distinct()
     star = compared(star)
@@ -331,15 +335,16 @@ def set_links(docs: DataFrame, profiles: DataFrame) -> DataFrame:
     heads = lists.join(groups.drop("n", "room"), "id").groupBy("key", "centre").agg(
         F.max("radius").alias("radius"), F.min("root").alias("root"), F.min("n").alias("n"), F.max("room").alias("room")
     )
+    heads = stored(heads, "shingle-heads")
     several = heads.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
     heads = stored(heads.join(several, "key"), "shingle-heads")
-    other = heads.select("key", *[F.col(c).alias(f"{c}_b") for c in ("centre", "radius", "root", "n", "room")])
-    pairs = (
-        heads.join(other, "key")
-        .where(F.expr("centre < centre_b and root != root_b") & room_for_link("", "_b"))
-        .groupBy(F.col("centre").alias("a"), F.col("centre_b").alias("b"))
-        .agg(F.max(F.col("radius") + F.col("radius_b")).alias("reach"))
-    )
+
+    def meetings(heads: DataFrame) -> DataFrame:
+        """Groups of different components that share a key with room for a link."""
+        other = heads.select("key", *[F.col(c).alias(f"{c}_b") for c in ("centre", "radius", "root", "n", "room")])
+        return heads.join(other, "key").where(F.expr("centre < centre_b and root != root_b") & room_for_link("", "_b"))
+
+    pairs = meetings(heads).groupBy(F.col("centre").alias("a"), F.col("centre_b").alias("b")).agg(F.max(F.col("radius") + F.col("radius_b")).alias("reach"))
     across = compared(pairs)
     links = stored(linked.union(across.where("linked").select("a", "b")), "shingle-links")
     # groups that a link between others has joined need no comparison of their members
@@ -347,13 +352,26 @@ def set_links(docs: DataFrame, profiles: DataFrame) -> DataFrame:
     root = lambda side: roots.select(F.col("id").alias(side), F.col("root").alias(f"root_{side}"))
     open_pairs = across.where((~F.col("linked")) & (F.col("reach") > 0)).join(root("a"), "a", "left").join(root("b"), "b", "left")
     open_pairs = stored(open_pairs.where("coalesce(root_a, a) != coalesce(root_b, b)").select("a", "b", "distance"), "shingle-pairs")
-    member = lambda side: groups.select(F.col("centre").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("id", "radius", "n", "room")])
+    if open_pairs.isEmpty():
+        return links
+    # a link between members needs a key that both have, with room for it in both
+    inside = stored(open_pairs.select(F.col("a").alias("centre")).union(open_pairs.select("b")).distinct(), "shingle-groups")
+    met = meetings(heads.join(inside, "centre", "left_semi")).select(
+        "key", F.col("centre").alias("a"), F.col("centre_b").alias("b"), F.col("radius_b").alias("widest"), F.col("n_b").alias("n_widest"), F.col("room_b").alias("room_widest")
+    )
+    met = met.join(open_pairs, ["a", "b"])
+    entries = lists.join(groups.join(inside, "centre", "left_semi").select("id", "centre", "radius"), "id")
+    entries = stored(entries, "shingle-members")
+    member = lambda side: entries.select("key", F.col("centre").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("id", "radius", "n", "room")])
     members = (
-        open_pairs.join(member("a"), "a").join(member("b"), "b")
+        met.join(member("a"), ["key", "a"])
+        .where((F.col("distance") <= LIMIT + F.col("radius_a") + F.col("widest")) & room_for_link("_a", "_widest"))
+        .join(member("b"), ["key", "b"])
         .where((F.col("distance") <= LIMIT + F.col("radius_a") + F.col("radius_b")) & room_for_link("_a", "_b"))
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), F.lit(0.0).alias("reach"))
+        .distinct()
     )
-    return links if open_pairs.isEmpty() else links.union(compared(members).where("linked").select("a", "b"))
+    return links.union(compared(members).where("linked").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -101,6 +101,31 @@ def test_different_texts_stay_whatever_their_ids(spark):
     assert sorted(r.text for r in kept) == sorted(texts)
 
 
+def test_near_misses_meet_only_members_that_share_a_rare_passage(spark, monkeypatch):
+    base = [f"w{k}" for k in range(200)]
+
+    def edited(*places):
+        return " ".join(f"edit{k}" if k in places else word for k, word in enumerate(base))
+
+    # a text, copies with an edit each, and texts that share the edit of one copy but link with none
+    rows = [(0, " ".join(base)), *((k, edited(6 + 4 * k)) for k in range(1, 41))]
+    for k in range(1, 11):
+        words = edited(6 + 4 * k).split()
+        for place in (1, 70, 90, 110, 130):
+            words[place] = f"own{k}-{place}"
+        rows.append((100 + k, " ".join(words)))
+    compared, plausible = [], shingle_join._plausible
+
+    def counted(pairs, sketches):
+        compared.append(pairs.count())
+        return plausible(pairs, sketches)
+
+    monkeypatch.setattr(shingle_join, "_plausible", counted)
+    found = shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0, *range(101, 111)}
+    assert len(compared) == 3 and compared[-1] <= 40
+
+
 def test_repeated_values_are_counted_in_little_memory():
     values = np.random.default_rng(3).integers(0, 400_000, 1_000_000).astype(np.uint64)
     every, times = np.unique(values, return_counts=True)
