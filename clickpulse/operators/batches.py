@@ -8,12 +8,12 @@ batch the ranking of every touched day and area is published again.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpulse.functions import time as tf
-from clickpulse.functions.tasks import dealt
+from clickpulse.functions.tasks import dealt, many_tasks
 
 PUBLISHED = T.StructType(
     [
@@ -27,13 +27,23 @@ PUBLISHED = T.StructType(
 )
 
 
-def batch_increments(clicks: DataFrame, tz: str = "UTC", batch_ms: int = 5000, tasks: int | None = None) -> DataFrame:
+#: Arrival time that one group of the ranking replay covers.
+CHUNK_MS = 7_200_000
+
+
+def batch_increments(
+    clicks: DataFrame, tz: str = "UTC", batch_ms: int = 5000, tasks: int | None = None, chunk_ms: int | None = None
+) -> DataFrame:
     """Clicks per arrival batch, click day (in ``tz``), area and ad.
 
     ``clicks`` needs ``arrival_ms`` (broker time), ``ts_ms``, ``area``, ``ad_id``.
     One batch can add to several days when late clicks arrive in it. Few clicks
     share a batch, day, area and ad, so those of a large log are dealt over
     ``tasks`` tasks first.
+
+    With ``chunk_ms``, rows also have the ``chunk`` of arrival time that their
+    batch lies in. They are dealt by day, area, chunk and ad then, so summing up
+    chunks takes no further shuffle.
     """
     labelled = clicks.select(
         tf.floor_to("arrival_ms", batch_ms).alias("batch_start_ms"),
@@ -41,6 +51,12 @@ def batch_increments(clicks: DataFrame, tz: str = "UTC", batch_ms: int = 5000, t
         "area",
         "ad_id",
     )
+    if chunk_ms:
+        by = ["day", "area", "chunk", "ad_id"]
+        labelled = labelled.withColumn("chunk", tf.floor_to("batch_start_ms", chunk_ms))
+        # twice the tasks, since each also sums up its chunks
+        labelled = dealt(labelled, 2 * tasks if tasks else many_tasks(clicks.sparkSession), *by)
+        return labelled.groupBy("batch_start_ms", *by).agg(F.count(F.lit(1)).alias("clicks"))
     return (
         dealt(labelled, tasks, "batch_start_ms", "day", "area", "ad_id")
         .groupBy("batch_start_ms", "day", "area", "ad_id")
@@ -53,13 +69,13 @@ def _top(totals: dict, candidates, n: int) -> list:
     return sorted(candidates, key=lambda a: (-totals[a], a))[:n]
 
 
-CHUNK_LEADERS = T.StructType(
+CHUNK_STARTS = T.StructType(
     [
         T.StructField("day", T.StringType()),
         T.StructField("area", T.StringType()),
         T.StructField("chunk", T.LongType()),
         T.StructField("ad_id", T.StringType()),
-        T.StructField("total", T.LongType()),
+        T.StructField("clicks", T.LongType()),
     ]
 )
 
@@ -87,32 +103,33 @@ class _Rows:
         return out
 
 
-def _leaders_at_chunk_starts(n: int):
-    """Leaders (with totals) as each chunk of a day and area begins.
+def _totals_at_chunk_starts(n: int):
+    """Running totals, as each chunk of a day and area begins, of its leaders and of the ads clicked in it.
 
-    Rows ``(day, area, chunk, ad_id, total)`` arrive sorted by day, area and
-    chunk; ``total`` is an ad's running total at the end of a chunk in which
-    it received clicks. Only the current day and area's totals are held.
+    Rows ``(day, area, chunk, ad_id, clicks)`` arrive sorted by day, area and
+    chunk, one for each ad with clicks in the chunk. Only the current day and
+    area's totals are held.
     """
 
     def replay(frames):
-        out = _Rows(CHUNK_LEADERS.fieldNames())
-        group, chunk, totals, leaders, touched = None, None, {}, [], set()
+        out = _Rows(CHUNK_STARTS.fieldNames())
+        group, chunk, totals, touched = None, None, {}, set()
         for pdf in frames:
-            for day, area, ch, ad, total in zip(pdf["day"], pdf["area"], pdf["chunk"], pdf["ad_id"], pdf["total"]):
+            for day, area, ch, ad, clicks in zip(pdf["day"], pdf["area"], pdf["chunk"], pdf["ad_id"], pdf["clicks"]):
                 if (day, area) != group:
-                    group, chunk, totals, leaders, touched = (day, area), None, {}, [], set()
+                    group, chunk, totals, touched = (day, area), None, {}, set()
                 if ch != chunk:
-                    if chunk is not None:
-                        leaders = _top(totals, touched, n)
                     chunk = ch
-                    for lead in leaders:
+                    touched = set(_top(totals, touched, n))
+                    for lead in touched:
                         out.add(day, area, int(ch), lead, totals[lead])
-                    touched = set(leaders)
-                totals[ad] = int(total)
+                before = totals.get(ad, 0)
+                if before and ad not in touched:
+                    out.add(day, area, int(ch), ad, before)
+                totals[ad] = before + int(clicks)
                 touched.add(ad)
             if len(out):
-                yield out.frame(CHUNK_LEADERS)
+                yield out.frame(CHUNK_STARTS)
 
     return replay
 
@@ -121,8 +138,8 @@ def _rankings_within_chunks(n: int):
     """Top ``n`` after every batch, chunk by chunk.
 
     Rows arrive sorted by day, area, chunk and batch, with the chunk's seed
-    rows (null ``batch_start_ms``: the leaders as the chunk begins) first;
-    other rows carry an ad's running total after a batch.
+    rows (null ``batch_start_ms``: totals as the chunk begins) first; other rows
+    carry the clicks that a batch adds to an ad.
     """
 
     def replay(frames):
@@ -139,13 +156,13 @@ def _rankings_within_chunks(n: int):
                 out.add(state["batch"], day, area, ad, totals[ad], r)
 
         for pdf in frames:
-            cols = (pdf["day"], pdf["area"], pdf["chunk"], pdf["batch_start_ms"], pdf["ad_id"], pdf["total"])
-            for day, area, ch, batch, ad, total in zip(*cols):
+            cols = (pdf["day"], pdf["area"], pdf["chunk"], pdf["batch_start_ms"], pdf["ad_id"], pdf["clicks"])
+            for day, area, ch, batch, ad, clicks in zip(*cols):
                 if (day, area, ch) != state["group"]:
                     close_batch()
                     state.update(group=(day, area, ch), batch=None, totals={}, leaders=[], touched=set())
                 if pd.isna(batch):
-                    state["totals"][ad] = int(total)
+                    state["totals"][ad] = int(clicks)
                     continue
                 batch = int(batch)
                 if batch != state["batch"]:
@@ -155,7 +172,7 @@ def _rankings_within_chunks(n: int):
                         close_batch()
                     state["batch"] = batch
                     state["touched"] = set(state["leaders"])
-                state["totals"][ad] = int(total)
+                state["totals"][ad] = state["totals"].get(ad, 0) + int(clicks)
                 state["touched"].add(ad)
             if len(out):
                 yield out.frame(PUBLISHED)
@@ -166,7 +183,7 @@ def _rankings_within_chunks(n: int):
     return replay
 
 
-def published_rankings(increments: DataFrame, n: int = 3, chunk_ms: int = 7_200_000) -> DataFrame:
+def published_rankings(increments: DataFrame, n: int = 3, chunk_ms: int = CHUNK_MS) -> DataFrame:
     """Top ``n`` ads of every (batch, day, area) the batch touched.
 
     Ranks use cumulative clicks up to the end of the batch. Counts only grow,
@@ -177,35 +194,28 @@ def published_rankings(increments: DataFrame, n: int = 3, chunk_ms: int = 7_200_
     (secondary sort), holding only the current group's running totals, so
     there is no per-group Python call:
 
-    1. a window per ``(day, area, ad)`` gives each increment the ad's running
-       total (rows per key are bounded by the number of batches, not clicks);
-    2. per day and area, a replay over chunk-level totals (``chunk_ms`` long)
-       yields the leaders at the start of every chunk;
+    1. increments are summed up per ``(day, area, chunk, ad)``, without a shuffle
+       if :func:`batch_increments` was given ``chunk_ms``;
+    2. per day and area, a replay over these sums yields the totals that the
+       leaders and the clicked ads have at the start of every chunk;
     3. per day, area and chunk, a replay of that chunk's batches, seeded with
-       those leaders, yields the published rankings.
+       those totals, yields the published rankings.
+
+    Only the last replay needs the increments themselves, so they are shuffled once.
     """
-    running = Window.partitionBy("day", "area", "ad_id").orderBy("batch_start_ms").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    steps = increments.select(
-        "day",
-        "area",
-        tf.floor_to("batch_start_ms", chunk_ms).alias("chunk"),
-        "batch_start_ms",
-        "ad_id",
-        F.sum("clicks").over(running).cast("bigint").alias("total"),
-    )
-    chunk_ends = steps.groupBy("day", "area", "chunk", "ad_id").agg(F.max("total").alias("total"))
+    if "chunk" not in increments.columns:
+        increments = increments.withColumn("chunk", tf.floor_to("batch_start_ms", chunk_ms))
+    sums = increments.groupBy("day", "area", "chunk", "ad_id").agg(F.sum("clicks").alias("clicks"))
     seeds = (
-        chunk_ends.repartition("day", "area")
+        sums.repartition("day", "area")
         .sortWithinPartitions("day", "area", "chunk")
-        .select("day", "area", "chunk", "ad_id", "total")
-        .mapInPandas(_leaders_at_chunk_starts(n), CHUNK_LEADERS)
+        .select("day", "area", "chunk", "ad_id", "clicks")
+        .mapInPandas(_totals_at_chunk_starts(n), CHUNK_STARTS)
     )
-    seeded = steps.unionByName(seeds.withColumn("batch_start_ms", F.lit(None).cast("bigint")))
+    seeded = increments.unionByName(seeds.withColumn("batch_start_ms", F.lit(None).cast("bigint")))
     return (
         seeded.repartition("day", "area", "chunk")
         .sortWithinPartitions("day", "area", "chunk", F.col("batch_start_ms").asc_nulls_first())
-        .select("day", "area", "chunk", "batch_start_ms", "ad_id", "total")
+        .select("day", "area", "chunk", "batch_start_ms", "ad_id", "clicks")
         .mapInPandas(_rankings_within_chunks(n), PUBLISHED)
     )

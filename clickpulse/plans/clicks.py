@@ -156,17 +156,17 @@ def daily_restatement_job(spark: SparkSession, base_dir: str, n: int = 3, tz: st
 
 
 def batch_click_increments(
-    spark: SparkSession, base_dir: str, tz: str = "UTC", batch_ms: int = 5000
+    spark: SparkSession, base_dir: str, tz: str = "UTC", batch_ms: int = 5000, chunk_ms: int | None = None
 ) -> DataFrame:
     """Clicks each five-second arrival batch (broker time) adds per click day, area and ad."""
-    return batches.batch_increments(_clicks_with_arrival(spark, base_dir), tz, batch_ms, tasks_for(_log(spark, base_dir)))
+    return batches.batch_increments(_clicks_with_arrival(spark, base_dir), tz, batch_ms, tasks_for(_log(spark, base_dir)), chunk_ms)
 
 
 def per_batch_top_ads(
     spark: SparkSession, base_dir: str, n: int = 3, tz: str = "UTC", batch_ms: int = 5000
 ) -> DataFrame:
     """The top ``n`` a micro-batched ranking publishes after each arrival batch for the days and areas it touched."""
-    increments = batch_click_increments(spark, base_dir, tz, batch_ms)
+    increments = batch_click_increments(spark, base_dir, tz, batch_ms, batches.CHUNK_MS)
     return batches.published_rankings(increments, n)
 
 

@@ -52,6 +52,22 @@ def test_batch_increments_are_counted_in_more_tasks(spark, base, monkeypatch):
     assert rows(increments) == expected
 
 
+def test_rankings_after_each_batch_shuffle_the_increments_once(spark, base, monkeypatch):
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    expected = rows(click_plans.per_batch_top_ads(spark, base))
+    for _ in range(2):  # as a small log, then as a large one
+        increments = click_plans.batch_click_increments(spark, base, chunk_ms=60_000)
+        assert rows(increments.drop("chunk")) == rows(click_plans.batch_click_increments(spark, base))
+        # sums by chunk need no shuffle, day and area one, and the increments with their chunks' totals another
+        published = click_plans.per_batch_top_ads(spark, base)
+        assert shuffles(increments.groupBy("day", "area", "chunk", "ad_id").sum("clicks")) == shuffles(increments)
+        assert shuffles(published) == 2 * shuffles(increments) + 2
+        assert rows(published) == expected
+        monkeypatch.setattr(tasks, "ROWS_A_TASK", 1)
+
+
 def test_compaction_of_many_updates_keeps_its_blocks(spark, base, monkeypatch):
     expected = rows(click_update_compaction_job(spark, base))
     monkeypatch.setattr(tasks, "ROWS_A_TASK", 1)

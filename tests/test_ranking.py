@@ -162,6 +162,22 @@ def test_published_rankings_match_brute_force(spark):
     assert got == sorted(expected)
 
 
+def test_published_rankings_without_a_day_or_rows(spark):
+    columns = "batch_start_ms bigint, day string, area string, ad_id string, clicks bigint"
+    # clicks dated beyond year 9999 have no day
+    increments = [(0, None, "N", "1", 2), (0, None, "N", "2", 1), (5000, None, "N", "2", 2), (10_000, None, "N", "3", 1), (10_000, "2024-01-01", "", "2", 1)]
+    expected = [
+        (0, None, "N", "1", 2, 1), (0, None, "N", "2", 1, 2),
+        (5000, None, "N", "2", 3, 1), (5000, None, "N", "1", 2, 2),
+        (10_000, "2024-01-01", "", "2", 1, 1),
+        (10_000, None, "N", "2", 3, 1), (10_000, None, "N", "1", 2, 2),
+    ]
+    for chunk_ms in (5000, 60_000):
+        got = batches.published_rankings(spark.createDataFrame(increments, columns), 2, chunk_ms).collect()
+        assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+    assert batches.published_rankings(spark.createDataFrame([], columns)).count() == 0
+
+
 def test_daily_users_count_distinct_users(spark):
     got = rows(ranking.daily_users(sample(spark)).where("area = '华北'"), "ad_id", "users", "clicks")
     assert got == [("1", 3, 3), ("2", 2, 2), ("3", 1, 1), ("4", 1, 1)]
