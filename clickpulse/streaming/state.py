@@ -66,11 +66,14 @@ def fold_totals(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -
         return
     order = np.argsort(batch_ids, kind="stable")
     batch_ids, n = batch_ids[order], n[order]
-    starts = np.flatnonzero(np.r_[True, batch_ids[1:] != batch_ids[:-1]])
+    first = np.ones(len(batch_ids), bool)
+    first[1:] = batch_ids[1:] != batch_ids[:-1]
+    starts = np.flatnonzero(first)
     before = int(state.get[0]) if state.exists else 0
     totals = np.cumsum(np.add.reduceat(n, starts)) + before
     state.update((int(totals[-1]),))
-    yield pd.DataFrame({"batch_id": batch_ids[starts], "word": [word] * len(starts), "total": totals})
+    # copying the columns into one block takes as long as all the rest here
+    yield pd.DataFrame({"batch_id": batch_ids[starts], "word": [word] * len(starts), "total": totals}, copy=False)
 
 
 def running_totals(lines: DataFrame) -> DataFrame:

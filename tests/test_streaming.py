@@ -1,7 +1,10 @@
 """Streaming jobs: stream equals batch, restarts, replay order and sinks."""
 
 from datetime import datetime, timedelta, timezone
+from types import SimpleNamespace
 
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from clickpulse.operators import ranking, words
@@ -88,6 +91,23 @@ def test_custom_state_totals(spark, tmp_path):
     assert got == [(0, "a", 2), (0, "b", 1), (1, "b", 2), (1, "c", 1), (2, "a", 3)]
 
 
+@pytest.mark.parametrize("before, parts, expected", [
+    (None, [[(3, 2)]], [(3, 2)]),
+    (10, [[(2, 1), (1, 4)], [(2, 3), (5, 1)]], [(1, 14), (2, 18), (5, 19)]),
+    (10, [[]], []),
+    (None, [], []),
+])
+def test_word_totals_are_folded_without_copying_columns(before, parts, expected):
+    state_of_word = SimpleNamespace(exists=before is not None, get=(before,), update=lambda value: kept.append(value[0]))
+    kept = []
+    chunks = [pd.DataFrame(part, columns=["batch_id", "n"], dtype="int64") for part in parts]
+    frames = list(state.fold_totals(("a",), iter(chunks), state_of_word))
+    assert [tuple(row) for frame in frames for row in frame.itertuples(index=False)] == [(batch, "a", total) for batch, total in expected]
+    assert kept == [total for _, total in expected[-1:]]
+    for frame in frames:  # a block of both columns would be a copy
+        assert frame["batch_id"].to_numpy().base is not frame["total"].to_numpy().base
+
+
 def test_tokens_are_combined_before_a_partition_has_been_read_to_its_end():
     import pyarrow as pa
 
