@@ -85,14 +85,39 @@ def _mean_squares(slope: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", slope, slope)[:, None] / np.float32(slope.shape[1])
 
 
+class _Tokens:
+    """Tokens grouped by word, since gates depend on the word alone and their slopes are summed by word."""
+
+    def __init__(self, ids: np.ndarray):
+        self.words, self.first, place, times = np.unique(ids, return_index=True, return_inverse=True, return_counts=True)
+        self.place = place.reshape(ids.shape)
+        # a word that occurs once needs no sum
+        self.often = np.flatnonzero(times > 1)
+        self.repeated = np.argsort(ids, axis=None, kind="stable")[np.repeat(times > 1, times)]
+        self.starts = np.cumsum(times[self.often]) - times[self.often]
+
+    def each(self, by_word: np.ndarray) -> np.ndarray:
+        """For every token, the row of its word."""
+        return by_word.take(self.place, axis=0)
+
+    def summed(self, rows: np.ndarray) -> np.ndarray:
+        """For every word, the sum of its tokens' rows."""
+        total = rows.take(self.first, axis=0)
+        if len(self.often):
+            total[self.often] = np.add.reduceat(rows.take(self.repeated, axis=0), self.starts, axis=0)
+        return total
+
+
 def _choice(weights: np.ndarray, bias: np.ndarray, shown: np.ndarray, chosen: np.ndarray, slope: bool) -> tuple[np.ndarray | None, np.ndarray | None]:
     """Softmax over the rows of ``weights``: log-probability of each ``chosen`` row, or the slopes of all."""
-    raw, places = weights @ shown.T + bias, np.arange(len(chosen))
-    raw -= raw.max(axis=0)
-    share = np.exp(raw)
+    share, places = weights @ shown.T, np.arange(len(chosen))
+    share += bias
+    share -= share.max(axis=0)
+    found = None if slope else share[chosen, places]
+    np.exp(share, out=share)
     total = share.sum(axis=0)
     if not slope:
-        return raw[chosen, places] - np.log(total), None
+        return found - np.log(total), None
     share /= total
     share[chosen, places] -= 1
     return None, share
@@ -188,7 +213,10 @@ class GatedModel:
             for start in range(0, steps, window):
                 ids = np.ascontiguousarray(text[:, start : start + window].T, np.uint16)
                 width = len(ids)
-                f, z, o = _sigmoid(p["forget"][ids]), np.tanh(p["add"][ids]), _sigmoid(p["show"][ids])
+                tokens = _Tokens(ids)
+                rows = tokens.words
+                f, o = (tokens.each(_sigmoid(p[name][rows])) for name in ("forget", "show"))
+                z = tokens.each(np.tanh(p["add"][rows]))
                 added = (1 - f) * z
                 states = np.concatenate([state[None], added])
                 for t in range(width):
@@ -207,10 +235,8 @@ class GatedModel:
                     "add": d_state * (1 - f) * (1 - z**2),
                     "show": d_shown * bent * o * (1 - o),
                 }
-                order = np.argsort(ids, axis=None, kind="stable")
-                rows, first = np.unique(ids.reshape(-1)[order], return_index=True)
                 for name, slope in gates.items():
-                    total = np.add.reduceat(slope.reshape(-1, STATE)[order], first, axis=0)
+                    total = tokens.summed(slope.reshape(-1, STATE))
                     squares[name][rows] += _mean_squares(total)
                     p[name][rows] -= total * (rate / np.sqrt(squares[name][rows]))
                 for name, slope in slopes.items():
@@ -233,19 +259,20 @@ class GatedModel:
         at = 0
         while (active := int(np.searchsorted(-lengths, -at, "left"))) > 0:
             width = min(int(lengths[0]) - at, max(1, 16_384 // active))
-            places = at + np.arange(width)
-            valid = places < lengths[:active, None]
-            ids = flat[np.where(valid, starts[:active, None] + places, 0)]
-            forget, add = f[ids], g[ids]
+            # one row a step, so that the texts' states lie side by side
+            places = at + np.arange(width)[:, None]
+            valid = places < lengths[:active]
+            ids = flat[np.where(valid, starts[:active] + places, 0)]
+            forget, states = f.take(ids, axis=0), g.take(ids, axis=0)
             state, last = state[:active], last[:active]
             for t in range(width):
-                add[:, t] += forget[:, t] * state
-                state = add[:, t]
-            shown = o[ids] * np.tanh(add)
-            before = np.concatenate([last[:, None], shown[:, :-1]], axis=1)
-            rows = np.nonzero(valid)[0]
+                states[t] += forget[t] * state
+                state = states[t]
+            shown = o.take(ids, axis=0) * np.tanh(states)
+            before = np.concatenate([last[None], shown[:-1]])
+            rows = np.nonzero(valid)[1]
             total[:active] += np.bincount(rows, self.outputs(before[valid], ids[valid]), active)
-            last, at = shown[:, -1], at + width
+            last, at = shown[-1], at + width
         result = np.empty(len(texts))
         result[order] = total
         return result

@@ -265,6 +265,22 @@ def test_language_model_is_a_distribution_and_learns():
     assert np.exp(model.outputs(np.repeat(state, len(every), 0), every)).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_gates_are_worked_out_once_for_each_word(monkeypatch):
+    sizes, plain = [], language_model._sigmoid
+    monkeypatch.setattr(language_model, "_sigmoid", lambda x: sizes.append(len(x)) or plain(x))
+    model = language_model.GatedModel.untrained(np.array([3000.0, 3000, 3000, 3000, 1]), 0)
+    model.train(np.tile([1, 2, 3, 0], 3000))
+    assert sizes and max(sizes) <= 4
+
+
+@pytest.mark.parametrize("ids", [[[5]], [[3, 1], [1, 1]], [[0, 4, 2]], [[7, 7], [7, 7]]])
+def test_slopes_are_summed_by_word(ids):
+    ids = np.array(ids, np.uint16)
+    tokens, rows = language_model._Tokens(ids), np.arange(2.0 * ids.size).reshape(-1, 2)
+    assert tokens.each(tokens.words).tolist() == ids.tolist()
+    assert tokens.summed(rows).tolist() == [rows[ids.reshape(-1) == word].sum(axis=0).tolist() for word in np.unique(ids)]
+
+
 def test_document_scores(docs):
     rows = language_model.score_documents(docs, F.coalesce(F.col("doc_id") % 7 == 2, F.lit(False)), "doc_id").collect()
     assert len(rows) == docs.count()
